@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.select import pick_latest
+from touchline.session import ship_package
 
 BLOCK_ID = "mod_team_analysis"
 _CELLS = ("td", "th")
@@ -133,6 +134,7 @@ PAGE_RATING_SCHEMA = "page_id bigint, url string, fetched_at timestamp, Home_ELO
 
 def extract_page_ratings(pages: DataFrame) -> DataFrame:
     """Home and away rating text of every stored page (one row per page)."""
+    ship_package(pages.sparkSession)
     return pages.select("page_id", "url", "fetched_at", "html").mapInPandas(_extract, PAGE_RATING_SCHEMA)
 
 
@@ -151,5 +153,6 @@ def scraped_ratings(match_info: DataFrame, pages: DataFrame, base_url: str) -> D
     extracted = extract_page_ratings(pages)
     latest = pick_latest(extracted, ["url"], ["fetched_at", "page_id"])
     urls = rating_page_urls(match_info, base_url)
-    joined = urls.join(latest, urls["Url"] == latest["url"], "left")
+    latest = latest.withColumnRenamed("url", "_page_url")
+    joined = urls.join(latest, F.col("Url") == F.col("_page_url"), "left")
     return joined.select("Link", "Url", "Home_ELO", "Away_ELO")

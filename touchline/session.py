@@ -60,3 +60,30 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, mapInPandas).
+
+    Where the package is installed on every executor this is a no-op; otherwise
+    it is zipped once per session and distributed with `addPyFile`.
+    """
+    flag = "spark.touchline.shipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    import importlib.util
+    import zipfile
+
+    here = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(here)
+    spec_dirs = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in spec_dirs and importlib.util.find_spec("touchline") is not None:
+        target = os.path.join(tempfile.mkdtemp(prefix="touchline-pkg-"), "touchline.zip")
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(here):
+                for name in files:
+                    if name.endswith(".py") or name.endswith(".sql"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, root))
+        spark.sparkContext.addPyFile(target)
+    spark.conf.set(flag, "true")

@@ -1,0 +1,23 @@
+"""Reference SQL (DuckDB dialect) stating exactly what some jobs return.
+
+Each `.sql` file beside this module is named for the job it checks and reads
+the raw tables as views named `results`, `match_info`, `elo_dumps`,
+`team_info`, `team_aliases` and `rating_pages`. The test suite runs them with
+DuckDB and compares the result with the Spark job.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> reference SQL text."""
+    out = {}
+    for name in sorted(os.listdir(_HERE)):
+        if name.endswith(".sql"):
+            with open(os.path.join(_HERE, name), encoding="utf-8") as fh:
+                out[name[:-4]] = fh.read()
+    return out
