@@ -16,7 +16,8 @@ from touchline.functions import (
     clean_capacity as capacity_expr, clean_referee as referee_expr, country_code, link_keys,
     match_path, parse_score, pitch_code,
 )
-from touchline.operators import form, joins, loads
+from touchline.ml import prepare as ml_prepare, reports as ml_reports, suite
+from touchline.operators import form, joins, loads, pages, profile, quality, scores, stats
 from touchline.plans import features, season_totals as totals
 from touchline.sources.tables import Tables
 
@@ -168,7 +169,6 @@ def missing_country_teams(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- statistics
 
-from touchline.operators import pages, profile, quality, scores, stats  # noqa: E402
 
 BASE_URL = "https://www.matchday-archive.test"
 
@@ -340,3 +340,119 @@ def classification_report(spark: SparkSession, base_dir: str, threshold: int = 3
     f = match_features(spark, base_dir)
     diff = F.col("Elo_home") - F.col("Elo_away")
     return scores.classification_report(f.withColumn("Predicted", scores.rating_rule(diff, threshold)))
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> DuckDB SQL that states exactly what the job returns.
+
+    Each `<job>.sql` file lies beside the code of its job, reads the raw tables
+    as views named after them, and is compared with the Spark job in the tests.
+    """
+    import os
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    out = {}
+    for folder, _, files in os.walk(root):
+        for name in sorted(files):
+            if name.endswith(".sql"):
+                with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                    out[name[:-4]] = fh.read()
+    return out
+
+
+# ----------------------------------------------------------------------------- models
+
+
+
+def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model input: 20 features as an array and the outcome as label."""
+    return ml_prepare.assemble_features(match_features(spark, base_dir))
+
+
+def train_test_split(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """Seeded, reproducible train/test assignment of every model row."""
+    return ml_prepare.split_train_test(assemble_features(spark, base_dir), "Link", seed).select("Link", "Split")
+
+
+def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features standardized with statistics of the given rows."""
+    return ml_prepare.scale_features(assemble_features(spark, base_dir), "standard").select("Link", "Scaled")
+
+
+def minmax_scale_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features min-max scaled with the given rows' ranges."""
+    return ml_prepare.scale_features(assemble_features(spark, base_dir), "minmax").select("Link", "Scaled")
+
+
+def mixed_scale_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four standardized and fourteen min-max scaled features."""
+    return ml_prepare.scale_features(assemble_features(spark, base_dir), "mixed").select("Link", "Scaled")
+
+
+def one_hot_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repaired season totals with categorical columns as indicator arrays."""
+    return ml_reports.one_hot(season_totals_repaired(spark, base_dir))
+
+
+def _config_scores(spark: SparkSession, base_dir: str, names) -> DataFrame:
+    return suite.single_model_scores(match_features(spark, base_dir), names)
+
+
+def logistic_regression_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Multinomial logistic regression raw, standardized and with mixed scaling."""
+    return _config_scores(spark, base_dir, ["LogReg", "LogReg_Scale", "LogReg_Ext"])
+
+
+def random_forest_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Random forest raw and standardized."""
+    return _config_scores(spark, base_dir, ["RandForest", "RandForest_Scaler"])
+
+
+def linear_svm_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-vs-one linear SVM, standardized and with mixed scaling."""
+    return _config_scores(spark, base_dir, ["SVM_Scaler", "SVM_Ext"])
+
+
+def decision_stump_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Depth-1 decision tree after standardizing."""
+    return _config_scores(spark, base_dir, ["DTree_Scaler"])
+
+
+def adaboost_stumps_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SAMME.R boosting of 500 stumps after standardizing."""
+    return _config_scores(spark, base_dir, ["AdaBoost_DTree"])
+
+
+def adaboost_logistic_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SAMME.R boosting of 500 weighted logistic regressions after standardizing."""
+    return _config_scores(spark, base_dir, ["AdaBoost_LogReg"])
+
+
+def gradient_boosting_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gradient-boosted depth-3 trees after standardizing."""
+    return _config_scores(spark, base_dir, ["GradBoost"])
+
+
+def mlp_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Small neural network after standardizing."""
+    return _config_scores(spark, base_dir, ["MLP"])
+
+
+def model_suite_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All twelve configurations on all leagues together."""
+    return suite.model_suite(match_features(spark, base_dir))
+
+
+def model_suite_per_league(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All twelve configurations per league and on all leagues."""
+    return suite.model_suite(match_features(spark, base_dir), per_league=True)
+
+
+def predict_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of the mixed-scaling logistic regression."""
+    return suite.predict_outcomes(match_features(spark, base_dir))
+
+
+def season_totals_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classification report of logistic regression on repaired season totals."""
+    return ml_reports.season_totals_report(season_totals_repaired(spark, base_dir))
