@@ -20,6 +20,7 @@ from touchline.ml import prepare as ml_prepare, reports as ml_reports, suite
 from touchline.operators import form, joins, loads, pages, profile, quality, scores, stats
 from touchline.plans import features, season_totals as totals
 from touchline.sources.tables import Tables
+from touchline.streaming import ratings as stream_ratings, results as stream_results
 
 
 # ----------------------------------------------------------------------------- cleaning
@@ -95,8 +96,9 @@ def results_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def results_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest scrape of every match, raw values, nothing parsed or filtered."""
-    return loads.latest_results(Tables(spark, base_dir).results)
+    """Latest scrape of every match, raw values, nothing parsed or filtered,
+    merged into a keyed table in four batches."""
+    return stream_results.results_upsert(spark, base_dir, batches=4)
 
 
 def match_info_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -456,3 +458,25 @@ def predict_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 def season_totals_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classification report of logistic regression on repaired season totals."""
     return ml_reports.season_totals_report(season_totals_repaired(spark, base_dir))
+
+
+# ----------------------------------------------------------------------------- streams
+
+def results_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Results ingested as a stream into the current-results table."""
+    return stream_results.results_stream(spark, base_dir)
+
+
+def ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating batches ingested as a stream into the per-link table."""
+    return stream_ratings.ratings_stream(spark, base_dir)
+
+
+def season_trend_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-season counts maintained while results stream in."""
+    return stream_results.season_trend_stream(spark, base_dir)
+
+
+def team_form_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Team form maintained while results stream in."""
+    return stream_results.team_form_stream(spark, base_dir)
