@@ -123,36 +123,43 @@ def box_stats(df: DataFrame, by: str, value: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, in long form.
 
-    Each pair uses its pairwise-complete rows. One aggregate computes, for all
-    pairs at once, the count and the sums needed for covariance and variances;
-    NULL when fewer than two rows or either column is constant over them.
+    Each row emits one (A, B, a, b) entry per unordered pair whose two values
+    are present (pairwise-complete rows); a grouped aggregate then computes
+    count, covariance and both deviations per pair. Partial aggregation keeps
+    one row per pair and task, so the shuffle is tiny. NULL when fewer than
+    two rows or either column is constant over them.
     """
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    for k, (a, b) in enumerate(pairs):
-        both = x[a].isNotNull() & x[b].isNotNull()
-        xa, xb = F.when(both, x[a]), F.when(both, x[b])
-        aggs += [
-            F.count_if(both).alias(f"n{k}"),
-            F.covar_pop(xa, xb).alias(f"c{k}"),
-            F.stddev_pop(xa).alias(f"sa{k}"),
-            F.stddev_pop(xb).alias(f"sb{k}"),
-        ]
-    stats = df.agg(*aggs)
-    structs = []
-    for k, (a, b) in enumerate(pairs):
-        n = F.col(f"n{k}")
-        corr = F.when(
-            (n >= 2) & (F.col(f"sa{k}") > 0) & (F.col(f"sb{k}") > 0),
-            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"c{k}") / (F.col(f"sa{k}") * F.col(f"sb{k}")))),
-        )
-        if a == b:
-            corr = F.when(corr.isNotNull(), F.lit(1.0))
-        structs.append(F.struct(F.lit(a).alias("Column_A"), F.lit(b).alias("Column_B"), n.alias("N"), corr.alias("Corr")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("Column_A"), F.lit(a).alias("Column_B"), n.alias("N"), corr.alias("Corr")))
-    return stats.select(F.inline(F.array(*structs)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+
+    def value(c: str) -> str:
+        return "CAST(`" + c.replace("`", "``") + "` AS DOUBLE)"
+
+    def name(c: str) -> str:
+        return "'" + c.replace("'", "\\'") + "'"
+
+    # One SQL expression string: a single call builds all pair entries.
+    entries = F.expr("array(" + ", ".join(
+        f"named_struct('A', {name(cols[i])}, 'B', {name(cols[j])}, 'va', {value(cols[i])}, 'vb', {value(cols[j])})"
+        for i, j in pairs
+    ) + ")")
+    long = df.select(F.inline(entries)).filter(F.col("va").isNotNull() & F.col("vb").isNotNull())
+    stats = long.groupBy("A", "B").agg(
+        F.count(F.lit(1)).alias("N"), F.covar_pop("va", "vb").alias("cov"),
+        F.stddev_pop("va").alias("sa"), F.stddev_pop("vb").alias("sb"),
+    )
+    grid = df.sparkSession.createDataFrame([(cols[i], cols[j]) for i, j in pairs], "A string, B string")
+    full = grid.join(stats, ["A", "B"], "left").select(
+        "A", "B", F.coalesce("N", F.lit(0)).cast("long").alias("N"),
+        F.when(
+            (F.col("N") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0),
+            F.when(F.col("A") == F.col("B"), F.lit(1.0)).otherwise(
+                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cov") / (F.col("sa") * F.col("sb"))))),
+        ).alias("Corr"),
+    )
+    mirrored = full.filter(F.col("A") != F.col("B")).select(
+        F.col("B").alias("A"), F.col("A").alias("B"), "N", "Corr")
+    return full.unionByName(mirrored).select(
+        F.col("A").alias("Column_A"), F.col("B").alias("Column_B"), "N", "Corr")
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:
