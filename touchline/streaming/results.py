@@ -133,7 +133,8 @@ class ResultsIngest:
         if old is not None:
             # League seasons left with no clean match must not keep stale rows.
             present = {(r["League"], r["Key_Season"]) for r in fresh.select("League", "Key_Season").distinct().collect()}
-            gone = [g for g in groups if (g["League"], g["Key_Season"]) not in present]
+            gone = [g for g in groups if (g["League"], g["Key_Season"]) not in present
+                    and g["League"] is not None and g["Key_Season"] is not None]
             for g in gone:
                 target = f"{form_path}/League={g['League']}/Key_Season={g['Key_Season']}"
                 self.spark.createDataFrame([], fresh.drop("League", "Key_Season").schema).write.mode(
