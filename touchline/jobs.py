@@ -654,3 +654,8 @@ def season_trend_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def team_form_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Team form maintained while results stream in."""
     return stream_results.team_form_stream(spark, base_dir)
+
+
+def results_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current result rows whose keys or scores do not parse, with the reason."""
+    return loads.results_quarantine(Tables(spark, base_dir).results)
