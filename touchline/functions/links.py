@@ -25,6 +25,25 @@ def match_path(link: str | Column) -> Column:
     return F.when(pos > 0, link.substr(pos, F.length(link)))
 
 
+def path_segments(link: str | Column) -> Column:
+    """The '/'-separated segments after '/match/' (NULL when the link has no such part)."""
+    link = _col(link)
+    pos = F.instr(link, MARKER)
+    return F.split(F.when(pos > 0, link.substr(pos + len(MARKER), F.length(link))), "/", -1)
+
+
+def keys_from_segments(segs: str | Column) -> dict[str, Column]:
+    """HT_Link, AT_Link and Season from precomputed `path_segments`."""
+    segs = _col(segs)
+    ok = segs.isNotNull() & (F.size(segs) >= 3)
+    tail = F.element_at(segs, -1)
+    return {
+        "HT_Link": F.when(ok, F.element_at(segs, -3)),
+        "AT_Link": F.when(ok, F.element_at(segs, -2)),
+        "Season": F.when(ok & tail.rlike("^[0-9]{4}"), tail.substr(1, 4).cast("int")),
+    }
+
+
 def link_keys(link: str | Column) -> dict[str, Column]:
     """HT_Link, AT_Link and Season from the last three segments after '/match/'.
 

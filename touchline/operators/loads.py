@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import (
-    clean_capacity, clean_referee, country_code, link_keys, match_path, parse_score,
-    pitch_code, trim_ws,
+    clean_capacity, clean_referee, country_code, match_path, pitch_code, trim_ws,
 )
+from touchline.functions.links import keys_from_segments, path_segments
+
+_SCORE_DIGITS = r"^\s*[0-9]+\s*$"
 from touchline.operators.select import asc, desc, pick_latest, pick_one
 
 RESULT_COLUMNS = [
@@ -42,27 +44,47 @@ def latest_results(results: DataFrame) -> DataFrame:
     return pick_latest(with_path, ["Match_Path"], ["scraped_at", "Link", "Result"]).select(*RAW_RESULT_COLUMNS)
 
 
-def parsed_results(results: DataFrame) -> DataFrame:
-    """Current rows with keys, scores and a rejection reason (NULL when clean)."""
-    current = latest_results(results)
-    keys = link_keys("Link")
-    home, away = parse_score("Result")
-    parsed = current.select(
+def _typed_results(results: DataFrame) -> DataFrame:
+    """Current rows with keys and scores parsed.
+
+    The link segments and result parts are computed once into helper columns
+    (their own projection), and keys and scores read those, so no parsing
+    expression is repeated.
+    """
+    current = latest_results(results).select(
+        "*", path_segments("Link").alias("_segs"), F.split("Result", "-", -1).alias("_parts"),
+    )
+    keys = keys_from_segments("_segs")
+    parts = F.col("_parts")
+    valid = (F.size(parts) == 2) & F.get(parts, 0).rlike(_SCORE_DIGITS) & F.get(parts, 1).rlike(_SCORE_DIGITS)
+    return current.select(
         "Link", "Match_Path",
         keys["HT_Link"].alias("HT_Link"), keys["AT_Link"].alias("AT_Link"), keys["Season"].alias("Season"),
         F.col("Season").alias("File_Season"), "Round", "League",
         F.trim("Home_Team").alias("Home_Team"), F.trim("Away_Team").alias("Away_Team"),
-        home.alias("Home_Score"), away.alias("Away_Score"), "scraped_at", "Result",
+        F.when(valid, F.trim(F.get(parts, 0)).try_cast("int")).alias("Home_Score"),
+        F.when(valid, F.trim(F.get(parts, 1)).try_cast("int")).alias("Away_Score"),
+        "scraped_at", "Result",
     )
-    bad_link = F.col("HT_Link").isNull() | F.col("AT_Link").isNull() | F.col("Season").isNull()
-    bad_score = F.col("Home_Score").isNull() | F.col("Away_Score").isNull()
-    reason = F.concat_ws(",", F.when(bad_link, F.lit("bad_link")), F.when(bad_score, F.lit("bad_result")))
-    return parsed.withColumn("Reason", F.nullif(reason, F.lit("")))
+
+
+def _bad_link() -> Column:
+    return F.col("HT_Link").isNull() | F.col("AT_Link").isNull() | F.col("Season").isNull()
+
+
+def _bad_score() -> Column:
+    return F.col("Home_Score").isNull() | F.col("Away_Score").isNull()
+
+
+def parsed_results(results: DataFrame) -> DataFrame:
+    """Current rows with keys, scores and a rejection reason (NULL when clean)."""
+    reason = F.concat_ws(",", F.when(_bad_link(), F.lit("bad_link")), F.when(_bad_score(), F.lit("bad_result")))
+    return _typed_results(results).withColumn("Reason", F.nullif(reason, F.lit("")))
 
 
 def clean_results(results: DataFrame) -> DataFrame:
     """Accepted current rows, keeping the raw Result text next to the typed columns."""
-    return parsed_results(results).filter(F.col("Reason").isNull()).drop("Reason")
+    return _typed_results(results).filter(~_bad_link() & ~_bad_score())
 
 
 def results_load(results: DataFrame) -> DataFrame:
@@ -103,9 +125,10 @@ def match_info_load(match_info: DataFrame) -> DataFrame:
 
     Exact repeats count once; rows that differ for one Link all stay.
     """
-    keys = link_keys("Link")
+    keys = keys_from_segments("_segs")
     return (
         match_info.distinct()
+        .select("*", path_segments("Link").alias("_segs"))
         .select(
             "Link", keys["HT_Link"].alias("HT_Link"), keys["AT_Link"].alias("AT_Link"),
             keys["Season"].alias("Season"), clean_referee("Referee").alias("Referee"),
@@ -151,8 +174,8 @@ def rating_entries(elo_dumps: DataFrame) -> DataFrame:
 def ratings_load(elo_dumps: DataFrame) -> DataFrame:
     """One rating row per link, from the batch with the latest fetched_at (ties: greatest dump_id)."""
     latest = pick_latest(rating_entries(elo_dumps), ["Link"], ["fetched_at", "dump_id"])
-    keys = link_keys("Link")
-    return latest.select(
+    keys = keys_from_segments("_segs")
+    return latest.select("*", path_segments("Link").alias("_segs")).select(
         "Link", keys["HT_Link"].alias("HT_Link"), keys["AT_Link"].alias("AT_Link"),
         keys["Season"].alias("Season"), "Elo_home", "Elo_away", "dump_id", "fetched_at",
     )
@@ -165,9 +188,9 @@ def alias_map(team_aliases: DataFrame) -> DataFrame:
     pairs = team_aliases.select(trim_ws("Alias").alias("Alias"), trim_ws("Team").alias("Alias_Team"))
     return (
         pairs.groupBy("Alias")
-        .agg(F.count_distinct("Alias_Team").alias("n"), F.min("Alias_Team").alias("Alias_Team"))
-        .filter(F.col("n") == 1)
-        .drop("n")
+        .agg(F.min("Alias_Team").alias("Alias_Team"), F.max("Alias_Team").alias("_last"))
+        .filter(F.col("Alias_Team") == F.col("_last"))
+        .drop("_last")
     )
 
 

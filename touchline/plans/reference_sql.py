@@ -236,3 +236,126 @@ SELECT 'weighted avg', sum(prec * support) / (SELECT n FROM n), sum(rec * suppor
 UNION ALL
 SELECT 'accuracy', NULL, NULL, correct / n, n FROM n
 """
+
+_RULE_SCORES = RATING_RULE_SCORES_SQL.split("WITH", 1)[1]
+
+OVERFIT_GAP_SQL = f"""
+WITH scores AS (WITH {_RULE_SCORES})
+SELECT League, Model, Train_Accuracy, Test_Accuracy, Train_Accuracy - Test_Accuracy AS Acc_Delta FROM scores
+"""
+
+MODEL_SHORTLIST_SQL = f"""
+WITH scores AS (WITH {_RULE_SCORES})
+SELECT League, Model, Train_Accuracy, Test_Accuracy, Train_Accuracy - Test_Accuracy AS Acc_Delta
+FROM scores WHERE Model NOT IN ('Elo_t0', 'Elo_t8')
+"""
+
+RANK_MODELS_SQL = f"""
+WITH scores AS (WITH {_RULE_SCORES})
+SELECT CAST(row_number() OVER (ORDER BY Test_Accuracy DESC NULLS LAST, League) AS INTEGER) AS Rank,
+       League, Model, Train_Accuracy, Test_Accuracy
+FROM scores WHERE Model = 'Elo_t4'
+"""
+
+BEST_MODEL_PER_LEAGUE_SQL = f"""
+WITH scores AS (WITH {_RULE_SCORES})
+SELECT League, Model, Train_Accuracy, Test_Accuracy FROM (
+    SELECT *, row_number() OVER (PARTITION BY League ORDER BY Test_Accuracy DESC, Model) AS rn
+    FROM scores WHERE Test_Accuracy IS NOT NULL)
+WHERE rn = 1
+"""
+
+MELT_SCORES_SQL = f"""
+WITH scores AS (WITH {_RULE_SCORES}),
+long AS (
+    SELECT Model, 'Train_Accuracy' AS Variable, Train_Accuracy AS Value FROM scores
+    UNION ALL SELECT Model, 'Test_Accuracy', Test_Accuracy FROM scores
+)
+SELECT Model, Variable, count(Value) AS Rows, avg(Value) AS Mean_Value FROM long GROUP BY Model, Variable
+"""
+
+_FEATURES = ["Round", "Capacity", "Pitch", "Country", "Elo_home", "Elo_away"] + [
+    f"{side}_{c}" for side in ("HT", "AT") for c in (
+        "Cum_Cards", "Cum_Scores", "Cum_Wins", "Cum_Draws", "Cum_Losses", "Longest_Win_Streak",
+        "Longest_Loss_Streak")
+]
+
+_LONG_FEATURES = " UNION ALL ".join(
+    f"SELECT '{c}' AS Col, CAST({c} AS DOUBLE) AS v FROM mf WHERE {c} IS NOT NULL" for c in _FEATURES
+)
+
+FEATURE_HISTOGRAMS_SQL = f"""
+WITH {MATCH_FEATURES_CTE},
+vals AS ({_LONG_FEATURES}),
+rng AS (
+    SELECT Col, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+           CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+    FROM vals GROUP BY Col
+),
+binned AS (
+    SELECT v.Col, CAST(least(floor((v.v - r.lo) / ((r.hi - r.lo) / 10)), 9) AS INTEGER) AS Bin
+    FROM vals v JOIN rng r USING (Col)
+),
+grid AS (SELECT Col, lo, hi, b AS Bin FROM rng, (SELECT unnest(range(10)) AS b))
+SELECT g.Col AS "Column", CAST(g.Bin AS INTEGER) AS Bin, g.lo + g.Bin * ((g.hi - g.lo) / 10) AS Lower,
+       g.lo + (g.Bin + 1) * ((g.hi - g.lo) / 10) AS Upper, count(b.Bin) AS Count
+FROM grid g LEFT JOIN binned b ON b.Col = g.Col AND b.Bin = g.Bin
+GROUP BY g.Col, g.Bin, g.lo, g.hi
+"""
+
+SEASON_TOTALS_REPAIRED_SQL = f"""
+WITH {SEASON_TOTALS_CTE},
+pairs AS (SELECT DISTINCT {_trim('Alias')} AS Alias, {_trim('Team')} AS Target FROM team_aliases),
+alias_stad AS (
+    SELECT Target, Stadium, Capacity_Text AS Capacity, lower(Pitch) AS Pitch, Country FROM (
+        SELECT p.Target, t.*, row_number() OVER (PARTITION BY p.Target ORDER BY t.Capacity_Value DESC NULLS LAST,
+               t.Stadium ASC NULLS LAST, t.Pitch ASC NULLS LAST, t.Country ASC NULLS LAST, t.City ASC NULLS LAST) AS rn
+        FROM (SELECT {_trim('Team')} AS Team, {_trim('City')} AS City, {_trim('Country')} AS Country,
+                     {_trim('Stadium')} AS Stadium, {_trim('Capacity')} AS Capacity_Text,
+                     {capacity_of('Capacity')} AS Capacity_Value, {_trim('Pitch')} AS Pitch FROM team_info) t
+        JOIN pairs p ON t.Team = p.Alias)
+    WHERE rn = 1
+),
+fixed AS (
+    SELECT st.* REPLACE (
+        CASE WHEN st.Country IS NULL THEN coalesce(a.Stadium, st.Stadium) ELSE st.Stadium END AS Stadium,
+        CASE WHEN st.Country IS NULL THEN coalesce(a.Capacity, st.Capacity) ELSE st.Capacity END AS Capacity,
+        CASE WHEN st.Country IS NULL THEN coalesce(a.Pitch, st.Pitch) ELSE st.Pitch END AS Pitch,
+        CASE WHEN st.Country IS NULL THEN coalesce(a.Country, st.Country) ELSE st.Country END AS Country)
+    FROM st LEFT JOIN alias_stad a ON a.Target = trim(st.Home_Team)
+)
+SELECT * REPLACE (
+    coalesce(Home_Team, 'unknown') AS Home_Team, coalesce(Away_Team, 'unknown') AS Away_Team,
+    coalesce(Link, 'unknown') AS Link, coalesce(Result, 'unknown') AS Result, coalesce(League, 'unknown') AS League,
+    coalesce(Referee, 'unknown') AS Referee, coalesce(Stadium, 'unknown') AS Stadium,
+    coalesce(Capacity, 'unknown') AS Capacity, coalesce(Pitch, 'unknown') AS Pitch,
+    coalesce(Country, 'unknown') AS Country, coalesce(HT_Link, 'unknown') AS HT_Link,
+    coalesce(AT_Link, 'unknown') AS AT_Link)
+FROM fixed
+"""
+
+SOURCE_COVERAGE_SQL = f"""
+WITH {MATCH_FEATURES_CTE}
+SELECT c.League, c.Season, count(*) AS Matches,
+       count(*) FILTER (WHERE k.HT_Game_Penalty_Cards IS NOT NULL AND k.AT_Game_Penalty_Cards IS NOT NULL) AS With_Cards,
+       count(r.Elo_home) AS With_Rating,
+       count(s.Team) AS With_Stadium,
+       count(*) FILTER (WHERE k.HT_Game_Penalty_Cards IS NOT NULL AND k.AT_Game_Penalty_Cards IS NOT NULL
+                        AND r.Elo_home IS NOT NULL) AS Complete
+FROM clean c
+LEFT JOIN cards k USING (HT_Link, AT_Link, Season)
+LEFT JOIN rate r USING (HT_Link, AT_Link, Season)
+LEFT JOIN stadiums s ON s.Team = c.Home_Team
+GROUP BY c.League, c.Season
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH {MATCH_FEATURES_CTE}
+SELECT Link,
+       CASE WHEN CAST(('0x' || substr(md5('0:' || Link), 1, 8)) AS BIGINT) / 4294967296.0 < 0.2
+            THEN 'test' ELSE 'train' END AS Split
+FROM mf
+WHERE Round IS NOT NULL AND Capacity IS NOT NULL AND Pitch IS NOT NULL AND Country IS NOT NULL
+  AND Elo_home IS NOT NULL AND Elo_away IS NOT NULL
+  AND HT_Cum_Cards IS NOT NULL AND AT_Cum_Cards IS NOT NULL
+"""
