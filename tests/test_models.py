@@ -170,3 +170,58 @@ def test_linear_svm_votes(spark, features):
     out = models.linear_svm(data, "Group", "Scaled", F.col("Split") == "train")
     labels = {r[0] for r in out.select("Predicted_Label").distinct().collect()}
     assert labels <= {0.0, 1.0, 2.0}
+
+
+def _numpy_gbm(x, y, rounds, rate, depth, k=3):
+    n, d = x.shape
+    prior = np.array([(y == i).mean() for i in range(k)])
+    f = np.tile(np.log(np.maximum(prior, 1e-12)), (n, 1))
+    onehot = np.eye(k)[y]
+    for _ in range(rounds):
+        p = np.exp(f - f.max(axis=1, keepdims=True))
+        p /= p.sum(axis=1, keepdims=True)
+        r = onehot - p
+        for c in range(k):
+            node = np.zeros(n, dtype=int)
+            for _level in range(depth):
+                new = node.copy()
+                for nd in np.unique(node):
+                    rows = node == nd
+                    if rows.sum() < 2:
+                        continue
+                    best = (1e-12, None)
+                    tot_n, tot_s = rows.sum(), r[rows, c].sum()
+                    for j in range(d):
+                        for t in np.unique(x[rows, j])[:-1]:
+                            left = rows & (x[:, j] <= t)
+                            ln, ls = left.sum(), r[left, c].sum()
+                            rn, rs = tot_n - ln, tot_s - ls
+                            gain = ls ** 2 / ln + rs ** 2 / rn - tot_s ** 2 / tot_n
+                            if gain > best[0] + 1e-12:
+                                best = (gain, (j, t))
+                    if best[1] is not None:
+                        j, t = best[1]
+                        new[rows & (x[:, j] <= t)] = 2 * nd + 1
+                        new[rows & (x[:, j] > t)] = 2 * nd + 2
+                node = new
+            for nd in np.unique(node):
+                rows = node == nd
+                h = (np.abs(r[rows, c]) * (1 - np.abs(r[rows, c]))).sum()
+                gamma = 0.0 if abs(h) < 1e-150 else (k - 1) / k * r[rows, c].sum() / h
+                f[rows, c] += rate * gamma
+    return f.argmax(axis=1)
+
+
+def test_gradient_boosting_matches_numpy(spark):
+    from touchline.ml import gbm
+
+    rng = np.random.default_rng(5)
+    n = 50
+    x = rng.integers(0, 5, size=(n, 2)).astype(float)
+    y = ((x[:, 0] + x[:, 1] + rng.integers(0, 2, size=n)) % 3).astype(int)
+    rows = [("All", float(label), [float(v) for v in xi], "train", f"r{i}") for i, (label, xi) in enumerate(zip(y, x))]
+    df = spark.createDataFrame(rows, "Group string, Label double, Scaled array<double>, Split string, Link string")
+    out = gbm.gradient_boosting(df, "Group", "Scaled", "Label", F.col("Split") == "train", rounds=4, rate=0.5, depth=2)
+    got = {r["Link"]: int(r["Predicted_Label"]) for r in out.collect()}
+    want = _numpy_gbm(x, y, 4, 0.5, 2)
+    assert [got[f"r{i}"] for i in range(n)] == list(want)
