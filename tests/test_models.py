@@ -225,3 +225,13 @@ def test_gradient_boosting_matches_numpy(spark):
     got = {r["Link"]: int(r["Predicted_Label"]) for r in out.collect()}
     want = _numpy_gbm(x, y, 4, 0.5, 2)
     assert [got[f"r{i}"] for i in range(n)] == list(want)
+
+
+def test_one_hot_omits_first_level(spark):
+    from touchline.ml.reports import one_hot
+
+    df = spark.createDataFrame([("b", "x"), ("a", ""), ("c", "x"), ("a", "y")], "T string, R string")
+    rows = one_hot(df, ("T", "R")).collect()
+    got = [(r["T_onehot"], r["R_onehot"]) for r in rows]
+    assert got == [([1.0, 0.0], [1.0, 0.0]), ([0.0, 0.0], [0.0, 0.0]), ([0.0, 1.0], [1.0, 0.0]),
+                   ([0.0, 0.0], [0.0, 1.0])]

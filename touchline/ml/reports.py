@@ -3,9 +3,6 @@ held-out classification report of logistic regression with mixed scaling."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,21 +25,23 @@ REPORT_MINMAX = (
 def one_hot(df: DataFrame, cols=CATEGORICAL) -> DataFrame:
     """Replace each categorical column by an indicator array, omitting its first sorted level.
 
-    Levels are indexed in descending order, so dropping the last index drops
-    the alphabetically first level. Fitting collects only the level lists.
+    Level lists are the distinct values of each column (metadata, as a string
+    indexer would collect); the indicators are built row-wise with built-in
+    array expressions. Position i of `<col>_onehot` is 1.0 when the value is
+    the (i + 2)-th level in sorted order.
     """
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"_{c}_idx", stringOrderType="alphabetDesc", handleInvalid="keep")
-        for c in cols
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"_{c}_idx" for c in cols], outputCols=[f"_{c}_vec" for c in cols], dropLast=True,
-        handleInvalid="keep",
-    )
-    model = Pipeline(stages=[*indexers, encoder]).fit(df)
-    encoded = model.transform(df)
-    keep = [c for c in df.columns if c not in cols]
-    return encoded.select(*keep, *[vector_to_array(f"_{c}_vec").alias(f"{c}_onehot") for c in cols])
+    out = df
+    for c in cols:
+        levels = [r[0] for r in df.select(c).distinct().filter(F.col(c).isNotNull()).orderBy(c).collect()]
+        kept = levels[1:]
+        lit_levels = F.array(*[F.lit(v) for v in kept]) if kept else F.array().cast("array<string>")
+        position = F.array_position(lit_levels, F.col(c))
+        indicator = F.transform(
+            F.sequence(F.lit(1), F.lit(max(len(kept), 1))),
+            lambda i: F.when(i == position, F.lit(1.0)).otherwise(F.lit(0.0)),
+        )
+        out = out.withColumn(f"{c}_onehot", indicator if kept else F.array().cast("array<double>"))
+    return out.drop(*cols)
 
 
 def season_totals_report(repaired: DataFrame, seed: int = 0, test: float = 0.2) -> DataFrame:
