@@ -1,4 +1,7 @@
-"""Column expressions on the dirty cases the raw tables contain."""
+"""Column expressions on the dirty cases the raw tables contain.
+
+Links, names and texts below are made up for the test.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -66,11 +66,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas UDFs, mapInPandas).
 
-    Where the package is installed on every executor this is a no-op; otherwise
-    it is zipped once per session and distributed with `addPyFile`.
+    On a cluster the package must be installed on the executors or passed with
+    `--py-files`; this is then a no-op. A local session that runs from a source
+    checkout gets the package zipped once and distributed with `addPyFile`.
     """
     flag = "spark.touchline.shipped"
-    if spark.conf.get(flag, "false") == "true":
+    if spark.conf.get(flag, "false") == "true" or not spark.sparkContext.master.startswith("local"):
         return
     import importlib.util
     import zipfile
