@@ -65,10 +65,11 @@ class KeyedTable:
         """(before, after, partitions' new content, touched partitions) for a batch.
 
         `before` holds the stored rows of the batch's keys, `after` the winning
-        row per key; both are checkpointed so they stay fixed while the table
-        is rewritten.
+        row per key; both derive from checkpointed inputs (the batch's latest
+        rows and the touched partitions), so they stay fixed while the table is
+        rewritten.
         """
-        incoming = pick_latest(batch, [self.key], self.order)
+        incoming = materialize(pick_latest(batch, [self.key], self.order))
         touched = [r.asDict() for r in incoming.select(*self.partitions).distinct().collect()]
         current = self.read()
         if current is None:
@@ -76,8 +77,9 @@ class KeyedTable:
         in_parts = current.filter(partition_filter(touched, self.partitions)).select(*incoming.columns)
         in_parts = materialize(in_parts)
         keys = incoming.select(self.key)
-        before = materialize(in_parts.join(keys, self.key, "left_semi"))
-        after = materialize(pick_latest(before.unionByName(incoming), [self.key], self.order))
+        # Both inputs are materialized, so these stay fixed while the table is rewritten.
+        before = in_parts.join(keys, self.key, "left_semi")
+        after = pick_latest(before.unionByName(incoming), [self.key], self.order)
         content = in_parts.join(keys, self.key, "left_anti").unionByName(after)
         return before, after, content, touched
 
