@@ -19,8 +19,11 @@ from touchline.operators.form import FORM_COLUMNS, team_form
 from touchline.operators.loads import RAW_RESULT_COLUMNS, results_load
 from touchline.operators.stats import season_trend
 from touchline.sources.tables import RESULTS
-from touchline.streaming.tables import KeyedTable, materialize, partition_filter, read_table, single_file_glob
+from touchline.streaming.tables import KeyedTable, materialize, read_table, single_file_glob
 
+# Hash buckets per season partition of the current-results table. An upsert
+# rewrites only the (season, bucket) partitions its keys fall in, so size this
+# for about a gigabyte per partition at the table's full size.
 BUCKETS = 16
 ORDER = ["scraped_at", "Link", "Result"]
 PARTITIONS = ["Key_Season", "Bucket"]
@@ -34,7 +37,8 @@ def keyed_results(raw: DataFrame, buckets: int = BUCKETS) -> DataFrame:
         "scraped_at",
     )
     return rows.withColumns({
-        "Key_Season": link_keys(F.col("Match_Path"))["Season"],
+        # -1 holds links without a season, so partition values are never NULL.
+        "Key_Season": F.coalesce(link_keys(F.col("Match_Path"))["Season"], F.lit(-1)),
         "Bucket": F.pmod(F.xxhash64("Match_Path"), F.lit(buckets)).cast("int"),
     })
 
@@ -104,38 +108,38 @@ class ResultsIngest:
 
     # -- team form: recompute the league seasons touched by the batch
     def _update_form(self, before, after, content, touched, batch_id: int) -> None:
-        groups = [r.asDict() for r in before.unionByName(after).select("League", "Key_Season").distinct().collect()]
-        seasons = sorted({g["Key_Season"] for g in groups}, key=lambda s: (s is None, s))
+        groups = before.unionByName(after).select("League", "Key_Season").distinct()
+        groups = materialize(groups.filter(F.col("Key_Season") > 0))
+        seasons = groups.select("Key_Season").distinct()
         current = self.table.read()
-        stored = current.filter(F.col("Key_Season").isin([s for s in seasons if s is not None])) if current is not None else None
-        # Merged state of those seasons: stored rows outside the rewritten partitions, plus the new content.
-        if stored is not None:
-            stored = stored.filter(~partition_filter(touched, PARTITIONS)).select(*content.columns)
-            state = stored.unionByName(content.filter(F.col("Key_Season").isin(seasons)))
+        if current is not None:
+            # Merged state of those seasons: stored rows outside the rewritten
+            # partitions, plus the partitions' new content.
+            stored = current.select(*content.columns).join(seasons, "Key_Season", "left_semi")
+            stored = stored.join(touched, PARTITIONS, "left_anti")
+            state = stored.unionByName(content.join(seasons, "Key_Season", "left_semi"))
         else:
             state = content
-        state = state.filter(partition_filter(groups, ["League", "Key_Season"]))
+        state = state.join(groups, ["League", "Key_Season"], "left_semi")
         fresh = team_form(results_load(state.drop("Key_Season", "Bucket")))
         fresh = materialize(fresh.withColumn("Key_Season", F.col("Season")))
         form_path = f"{self.root}/form"
         old = read_table(self.spark, form_path)
         if old is not None:
-            old_rows = old.filter(partition_filter(
-                [{"League": g["League"], "Key_Season": g["Key_Season"]} for g in groups], ["League", "Key_Season"]))
+            old_rows = old.join(groups, ["League", "Key_Season"], "left_semi")
             changed = fresh.select(*FORM_COLUMNS).exceptAll(old_rows.select(*FORM_COLUMNS))
         else:
             changed = fresh.select(*FORM_COLUMNS)
         changed.write.mode("overwrite").parquet(f"{self.root}/form_changes/batch={batch_id}")
         (
-            fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("League", "Key_Season").parquet(form_path)
+            fresh.repartition("League", "Key_Season").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("League", "Key_Season").parquet(form_path)
         )
         if old is not None:
-            # League seasons left with no clean match must not keep stale rows.
-            present = {(r["League"], r["Key_Season"]) for r in fresh.select("League", "Key_Season").distinct().collect()}
-            gone = [g for g in groups if (g["League"], g["Key_Season"]) not in present
-                    and g["League"] is not None and g["Key_Season"] is not None]
-            for g in gone:
+            # League seasons left with no clean match must not keep stale rows:
+            # those few partitions are replaced by empty ones.
+            gone = groups.join(fresh.select("League", "Key_Season").distinct(), ["League", "Key_Season"], "left_anti")
+            for g in gone.collect():
                 target = f"{form_path}/League={g['League']}/Key_Season={g['Key_Season']}"
                 self.spark.createDataFrame([], fresh.drop("League", "Key_Season").schema).write.mode(
                     "overwrite").parquet(target)

@@ -10,10 +10,7 @@ is overwritten, so a write never reads its own output.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from touchline.operators.select import pick_latest
@@ -34,14 +31,6 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         return None
 
 
-def partition_filter(values: Sequence[dict], cols: Sequence[str]) -> Column:
-    """Rows whose partition columns equal one of the given value combinations (NULL-safe)."""
-    terms = [
-        reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v[c])) for c in cols]) for v in values
-    ]
-    return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by writing to the session's checkpoint folder."""
     checkpoint_root(df.sparkSession)
@@ -61,8 +50,8 @@ class KeyedTable:
     def read(self) -> DataFrame | None:
         return read_table(self.spark, self.path)
 
-    def plan_merge(self, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, list[dict]]:
-        """(before, after, partitions' new content, touched partitions) for a batch.
+    def plan_merge(self, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """(before, after, partitions' new content, touched partition values) for a batch.
 
         `before` holds the stored rows of the batch's keys, `after` the winning
         row per key; both derive from checkpointed inputs (the batch's latest
@@ -70,13 +59,15 @@ class KeyedTable:
         rewritten.
         """
         incoming = materialize(pick_latest(batch, [self.key], self.order))
-        touched = [r.asDict() for r in incoming.select(*self.partitions).distinct().collect()]
+        touched = incoming.select(*self.partitions).distinct()
+        keys = incoming.select(self.key)
         current = self.read()
         if current is None:
-            current = self.spark.createDataFrame([], incoming.schema)
-        in_parts = current.filter(partition_filter(touched, self.partitions)).select(*incoming.columns)
-        in_parts = materialize(in_parts)
-        keys = incoming.select(self.key)
+            empty = self.spark.createDataFrame([], incoming.schema)
+            return empty, incoming, incoming, touched
+        # A semi-join on the partition columns lets Spark prune the scan to
+        # the touched partitions (dynamic partition pruning).
+        in_parts = materialize(current.select(*incoming.columns).join(touched, self.partitions, "left_semi"))
         # Both inputs are materialized, so these stay fixed while the table is rewritten.
         before = in_parts.join(keys, self.key, "left_semi")
         after = pick_latest(before.unionByName(incoming), [self.key], self.order)
@@ -84,9 +75,14 @@ class KeyedTable:
         return before, after, content, touched
 
     def write(self, content: DataFrame) -> None:
-        """Replace the partitions present in `content` (dynamic partition overwrite)."""
+        """Replace the partitions present in `content` (dynamic partition overwrite).
+
+        Rows are first clustered by the partition columns, so each table
+        partition is written by one task as one file instead of one file per
+        task and partition.
+        """
         (
-            content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            content.repartition(*self.partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partitions).parquet(self.path)
         )
 
