@@ -659,3 +659,8 @@ def team_form_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def results_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current result rows whose keys or scores do not parse, with the reason."""
     return loads.results_quarantine(Tables(spark, base_dir).results)
+
+
+def league_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final standings of every league season from the clean results."""
+    return stats.league_table(team_matches(spark, base_dir))

@@ -378,3 +378,20 @@ WITH {MATCH_INFO_CTE}, {RATINGS_CTE}
 SELECT c.Link, c.HT_Link, c.AT_Link, c.Season, r.Season AS Rating_Season, r.Elo_home, r.Elo_away
 FROM mi c LEFT JOIN ratings r ON c.HT_Link = r.HT_Link AND c.AT_Link = r.AT_Link
 """
+
+LEAGUE_TABLE_SQL = f"""
+WITH {CURRENT_RESULTS_CTE}, {TEAM_MATCHES_CTE},
+per_team AS (
+    SELECT League, Season, Team, count(*) AS Played, count(*) FILTER (WHERE Letter = 'W') AS Won,
+           count(*) FILTER (WHERE Letter = 'D') AS Drawn, count(*) FILTER (WHERE Letter = 'L') AS Lost,
+           CAST(sum(Goals) AS BIGINT) AS Goals_For, CAST(sum(Conceded) AS BIGINT) AS Goals_Against
+    FROM team_rows GROUP BY League, Season, Team
+)
+SELECT League, Season,
+       CAST(row_number() OVER (PARTITION BY League, Season
+            ORDER BY 3 * Won + Drawn DESC, Goals_For - Goals_Against DESC, Goals_For DESC, Team) AS INTEGER)
+           AS Position,
+       Team, Played, Won, Drawn, Lost, Goals_For, Goals_Against, Goals_For - Goals_Against AS Goal_Difference,
+       3 * Won + Drawn AS Points
+FROM per_team
+"""

@@ -178,3 +178,30 @@ def outcome_by_pitch(features: DataFrame) -> DataFrame:
         "Pitch", "Matches", "Home_Wins", "Draws", "Away_Wins",
         (F.col("Home_Wins") / F.col("Matches")).alias("Home_Win_Share"), "Avg_Capacity",
     )
+
+
+def league_table(team_match_rows: DataFrame) -> DataFrame:
+    """Final standings per league season: points (3 a win, 1 a draw), goal
+    difference and position.
+
+    Positions order teams by points, then goal difference, then goals scored,
+    then name; the window is per league season, so its size is bounded by the
+    number of clubs in that league.
+    """
+    per_team = team_match_rows.groupBy("League", "Season", "Team").agg(
+        F.count(F.lit(1)).alias("Played"),
+        F.count_if(F.col("Letter") == "W").alias("Won"),
+        F.count_if(F.col("Letter") == "D").alias("Drawn"),
+        F.count_if(F.col("Letter") == "L").alias("Lost"),
+        F.sum(F.col("Goals").cast("long")).alias("Goals_For"),
+        F.sum(F.col("Conceded").cast("long")).alias("Goals_Against"),
+    ).withColumns({
+        "Goal_Difference": F.col("Goals_For") - F.col("Goals_Against"),
+        "Points": 3 * F.col("Won") + F.col("Drawn"),
+    })
+    w = Window.partitionBy("League", "Season").orderBy(
+        F.desc("Points"), F.desc("Goal_Difference"), F.desc("Goals_For"), F.asc("Team"))
+    return per_team.select(
+        "League", "Season", F.row_number().over(w).cast("int").alias("Position"), "Team", "Played", "Won",
+        "Drawn", "Lost", "Goals_For", "Goals_Against", "Goal_Difference", "Points",
+    )
