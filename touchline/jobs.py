@@ -664,3 +664,8 @@ def results_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def league_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final standings of every league season from the clean results."""
     return stats.league_table(team_matches(spark, base_dir))
+
+
+def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every team's all-time record against each opponent."""
+    return stats.head_to_head(team_matches(spark, base_dir))

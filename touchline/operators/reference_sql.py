@@ -395,3 +395,11 @@ SELECT League, Season,
        3 * Won + Drawn AS Points
 FROM per_team
 """
+
+HEAD_TO_HEAD_SQL = f"""
+WITH {CURRENT_RESULTS_CTE}, {TEAM_MATCHES_CTE}
+SELECT Team, Opponent, count(*) AS Matches, count(*) FILTER (WHERE Letter = 'W') AS Wins,
+       count(*) FILTER (WHERE Letter = 'D') AS Draws, count(*) FILTER (WHERE Letter = 'L') AS Losses,
+       CAST(sum(Goals) AS BIGINT) AS Goals_For, CAST(sum(Conceded) AS BIGINT) AS Goals_Against
+FROM team_rows GROUP BY Team, Opponent
+"""

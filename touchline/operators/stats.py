@@ -205,3 +205,16 @@ def league_table(team_match_rows: DataFrame) -> DataFrame:
         "League", "Season", F.row_number().over(w).cast("int").alias("Position"), "Team", "Played", "Won",
         "Drawn", "Lost", "Goals_For", "Goals_Against", "Goal_Difference", "Points",
     )
+
+
+def head_to_head(team_match_rows: DataFrame) -> DataFrame:
+    """All-time record of every team against every opponent it has met, from
+    the team's point of view (each pairing appears once per direction)."""
+    return team_match_rows.groupBy("Team", "Opponent").agg(
+        F.count(F.lit(1)).alias("Matches"),
+        F.count_if(F.col("Letter") == "W").alias("Wins"),
+        F.count_if(F.col("Letter") == "D").alias("Draws"),
+        F.count_if(F.col("Letter") == "L").alias("Losses"),
+        F.sum(F.col("Goals").cast("long")).alias("Goals_For"),
+        F.sum(F.col("Conceded").cast("long")).alias("Goals_Against"),
+    )
