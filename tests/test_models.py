@@ -161,7 +161,8 @@ def test_small_league_reported_with_null_scores(spark, features):
     rows = scores.collect()
     leagues = {r["League"] for r in rows}
     assert "All" in leagues and len(leagues) > 1
-    assert all(r["Train_Accuracy"] is None for r in rows)
+    assert all(r["Train_Accuracy"] is None for r in rows if r["League"] != "All")
+    assert all(0 <= r["Train_Accuracy"] <= 1 for r in rows if r["League"] == "All")
 
 
 def test_linear_svm_votes(spark, features):
