@@ -40,6 +40,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+_TURNS = _mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64) * _ODD)
+
+
 def shingles(text: str | None) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of the whole text."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
@@ -58,7 +61,7 @@ def sketch(items: np.ndarray) -> np.ndarray:
     out, empty = np.zeros(BINS, np.uint64), np.ones(BINS, bool)
     edges = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
     for turn in range(2 * BINS):
-        placed = _mix(items + np.uint64(turn + 1) * _ODD)
+        placed = _mix(items ^ _TURNS[turn])
         if turn < BINS:
             placed.sort()
             first = np.searchsorted(placed, edges)

@@ -27,6 +27,7 @@ FIT_ROWS = 20_000  # documents that the field is fitted on, at most
 FIT_WINDOWS = 8  # token windows that one of them gives, at most
 REACH = 4  # tokens on either side in a training window
 SHAPES = ("edge", "word", "long word", "keyword", "assign", "quote", "mark", "digits", "long digits", "code", "hex", "upper", "mixed")
+GROUPS = np.array([0, 1, 1, 1, 2, 2, 2, 3, 3, 1, 4, 4, 4])  # alike shapes, so that one seen rarely borrows from the others
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -83,15 +84,17 @@ def _noisy(found: np.ndarray) -> int:
 
 
 class Field:
-    """Weights by state for a token's shape, both neighbours', the text feature, and transitions."""
+    """Weights by state for a token's shape and its group, both neighbours', the text feature, and transitions."""
 
     def __init__(self) -> None:
         k = len(SHAPES)
         self.own, self.before, self.after = np.zeros((k, 3)), np.zeros((k, 3)), np.zeros((k, 3))
+        self.group = np.zeros((GROUPS.max() + 1, 3))
         self.text, self.step = np.zeros((2, 3)), np.zeros((3, 3))
 
     def _emit(self, found: np.ndarray, text: np.ndarray) -> np.ndarray:
-        return self.own[found[:, 1:-1]] + self.before[found[:, :-2]] + self.after[found[:, 2:]] + self.text[text][:, None]
+        own = self.own[found[:, 1:-1]] + self.group[GROUPS[found[:, 1:-1]]]
+        return own + self.before[found[:, :-2]] + self.after[found[:, 2:]] + self.text[text][:, None]
 
     def fit(self, found: np.ndarray, text: np.ndarray, tags: np.ndarray, turns: int = 200, rate: float = 1.0, decay: float = 1e-3) -> Field:
         """Gradient ascent on the likelihood of `tags`; `found` has one more shape at each end."""
@@ -112,7 +115,9 @@ class Field:
             pair = ahead[:, :-1, :, None] * step * (emit * back)[:, 1:, None, :]
             pair /= pair.sum(axis=(2, 3), keepdims=True)
             error = seen - state
-            for weights, at in ((self.own, found[:, 1:-1]), (self.before, found[:, :-2]), (self.after, found[:, 2:])):
+            for weights, at in (
+                (self.own, found[:, 1:-1]), (self.group, GROUPS[found[:, 1:-1]]), (self.before, found[:, :-2]), (self.after, found[:, 2:]),
+            ):
                 change = np.zeros_like(weights)
                 np.add.at(change, at, error)
                 weights += rate * (change / n - decay * weights)
