@@ -96,9 +96,16 @@ class Field:
         own = self.own[found[:, 1:-1]] + self.group[GROUPS[found[:, 1:-1]]]
         return own + self.before[found[:, :-2]] + self.after[found[:, 2:]] + self.text[text][:, None]
 
-    def fit(self, found: np.ndarray, text: np.ndarray, tags: np.ndarray, turns: int = 200, rate: float = 1.0, decay: float = 1e-3) -> Field:
-        """Gradient ascent on the likelihood of `tags`; `found` has one more shape at each end."""
+    def fit(self, found: np.ndarray, text: np.ndarray, tags: np.ndarray, turns: int = 200, rate: float = 0.5, decay: float = 1e-4) -> Field:
+        """Adaptive gradient ascent on the likelihood of `tags`; `found` has one more shape at each end."""
         n, size = tags.shape
+        squares: dict[int, np.ndarray] = {}
+
+        def climb(weights: np.ndarray, change: np.ndarray) -> None:
+            slope = change / n - decay * weights
+            squares[id(weights)] = squares.get(id(weights), 1e-12) + slope**2
+            weights += rate * slope / np.sqrt(squares[id(weights)])
+
         seen = np.eye(3)[tags]
         for _ in range(turns):
             emit = np.exp(self._emit(found, text))
@@ -120,11 +127,11 @@ class Field:
             ):
                 change = np.zeros_like(weights)
                 np.add.at(change, at, error)
-                weights += rate * (change / n - decay * weights)
+                climb(weights, change)
             change = np.zeros_like(self.text)
             np.add.at(change, text, error.sum(axis=1))
-            self.text += rate * (change / n - decay * self.text)
-            self.step += rate * ((np.einsum("nti,ntj->ij", seen[:, :-1], seen[:, 1:]) - pair.sum(axis=(0, 1))) / n - decay * self.step)
+            climb(self.text, change)
+            climb(self.step, np.einsum("nti,ntj->ij", seen[:, :-1], seen[:, 1:]) - pair.sum(axis=(0, 1)))
         return self
 
     def tag(self, found: np.ndarray) -> np.ndarray:
@@ -178,7 +185,7 @@ def fit(docs: DataFrame, fit_rows: int = FIT_ROWS) -> Field:
     seen = rows.mapInPandas(_windows, "found array<int>, noisy int, tags array<int>").groupBy("found", "noisy", "tags").count().collect()
     if not any(1 in r.tags for r in seen):
         return Field()
-    times = np.array([min(r["count"], 50) for r in seen])
+    times = np.array([min(r["count"], 5) for r in seen])
     repeat = lambda values: np.repeat(np.array(values), times, axis=0)
     return Field().fit(repeat([r.found for r in seen]), repeat([r.noisy for r in seen]), repeat([r.tags for r in seen]))
 
