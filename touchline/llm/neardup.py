@@ -132,26 +132,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     folder = scratch_dir(spark, "neardup")
     docs = docs.select("doc_id", "text")
     sketched = _kept(docs.mapInPandas(_sketches, "doc_id long, n_shingles long, same binary, bands array<long>"), folder, "sketches")
-    classes = sketched.filter("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
-    keys = classes.select("id", F.explode("bands").alias("key"))
+    classes = sketched.filter("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    keys = classes.select("id", "n", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     members = _kept(keys.join(shared, "key"), folder, "members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = _kept(docs.join(wanted, "doc_id", "left_semi").mapInPandas(_sets, "id long, items array<long>").dropDuplicates(["id"]), folder, "sets")
 
-    links, grouped, turn, pivots = None, None, 0, 1
+    links, tried, grouped, turn, pivots = None, None, None, 0, 1
     members = members.withColumn("component", F.col("id"))
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(pivots))
-        chosen = members.groupBy("key", slot.alias("slot")).agg(F.min(F.struct(F.xxhash64("id"), "id", "component")).alias("p"))
-        chosen = chosen.select("key", F.col("p.id").alias("pivot"), F.col("p.component").alias("other"))
-        pairs = members.join(chosen, "key").filter("component != other").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+        chosen = members.groupBy("key", slot.alias("slot")).agg(F.min(F.struct(F.xxhash64("id"), "id", "n", "component")).alias("p"))
+        chosen = chosen.select("key", F.col("p.id").alias("pivot"), F.col("p.n").alias("size"), F.col("p.component").alias("other"))
+        alike = F.least("n", "size") * 100 >= F.greatest("n", "size") * PER_CENT  # else no link is possible
+        pairs = members.join(chosen, "key").filter("component != other").filter(alike).select(
+            F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+        pairs = _kept(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), folder, f"pairs-{turn}")
+        tried = pairs if tried is None else tried.unionByName(pairs)
         common = F.size(F.array_intersect("x", "y"))
         found = (
             pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
-            .filter(F.size("x") > 0)
             .join(sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
-            .filter(F.least(F.size("x"), F.size("y")) * 100 >= F.greatest(F.size("x"), F.size("y")) * PER_CENT)
             .filter(common * 100 >= (F.size("x") + F.size("y") - common) * PER_CENT)
             .select("a", "b")
         )
@@ -159,8 +161,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         if turn == 0 or not found.isEmpty():
             grouped = components(links, folder, f"stars-{turn}")
-        rest = members.join(chosen.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti").select("key", "id")
-        rest = rest.join(grouped, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+        rest = members.join(chosen.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti").select("key", "id", "n")
+        rest = rest.join(grouped, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
         open_keys = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
         members = _kept(rest.join(open_keys, "key"), folder, f"members-{turn}")
         turn, pivots = turn + 1, pivots * 4
