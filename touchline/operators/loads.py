@@ -160,11 +160,11 @@ def rating_entries(elo_dumps: DataFrame) -> DataFrame:
 
     A payload is a JSON object mapping a match link to {"Elo_home", "Elo_away"};
     numbers are truncated toward zero, anything else is NULL. A payload that is
-    not a JSON object contributes nothing.
+    not a JSON object contributes nothing; a link repeated within one payload
+    gives an entry each time.
     """
-    parsed = elo_dumps.select("dump_id", "fetched_at", F.expr("try_parse_json(payload)").alias("doc"))
-    as_map = F.expr("try_variant_get(doc, '$', 'map<string, variant>')")
-    entries = parsed.select("dump_id", "fetched_at", F.explode(as_map).alias("key", "value"))
+    as_map = F.from_json("payload", "map<string, variant>")
+    entries = elo_dumps.select("dump_id", "fetched_at", F.explode(as_map).alias("key", "value"))
     return entries.select(
         F.col("key").alias("Link"), "dump_id", "fetched_at",
         _rating("Elo_home").alias("Elo_home"), _rating("Elo_away").alias("Elo_away"),

@@ -146,12 +146,13 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     stats = long.groupBy("A", "B").agg(
         F.count(F.lit(1)).alias("N"), F.covar_pop("va", "vb").alias("cov"),
         F.stddev_pop("va").alias("sa"), F.stddev_pop("vb").alias("sb"),
+        ((F.min("va") < F.max("va")) & (F.min("vb") < F.max("vb"))).alias("varies"),
     )
     grid = df.sparkSession.createDataFrame([(cols[i], cols[j]) for i, j in pairs], "A string, B string")
     full = grid.join(stats, ["A", "B"], "left").select(
         "A", "B", F.coalesce("N", F.lit(0)).cast("long").alias("N"),
         F.when(
-            (F.col("N") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0),
+            (F.col("N") >= 2) & F.col("varies"),
             F.when(F.col("A") == F.col("B"), F.lit(1.0)).otherwise(
                 F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cov") / (F.col("sa") * F.col("sb"))))),
         ).alias("Corr"),

@@ -7,7 +7,7 @@ shuffle; hot keys therefore cost one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OUTCOMES = (-1, 0, 1)
@@ -26,30 +26,16 @@ def teams_per_league(results_loaded: DataFrame) -> DataFrame:
     )
 
 
-def approx_teams_per_league(results_loaded: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct home and away team counts per league from HyperLogLog++ sketches.
+def approx_teams_per_league(results_loaded: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Distinct home and away team counts per league from HyperLogLog sketches.
 
-    Sketches merge map-side, so the shuffle carries one sketch per task and
-    league. With a 1% relative standard deviation the estimates stay well inside
-    a 5% band. Sketches can be off by one for tiny counts, so leagues whose
-    estimate is below `exact_below` are recounted exactly; that second pass
-    only reads those leagues and holds at most a few hundred names per group.
+    One pass; sketches merge map-side, so the shuffle carries one per task and
+    league. 2^14 buckets keep the relative error near 1%.
     """
-    names = results_loaded.select("League", F.trim("Home_Team").alias("H"), F.trim("Away_Team").alias("A"))
-    approx = names.groupBy("League").agg(
-        F.approx_count_distinct("H", rsd).alias("H_est"),
-        F.approx_count_distinct("A", rsd).alias("A_est"),
-    )
-    small = approx.filter((F.col("H_est") < exact_below) | (F.col("A_est") < exact_below)).select("League")
-    exact = names.join(small, "League", "left_semi").groupBy("League").agg(
-        F.count_distinct("H").alias("H_exact"), F.count_distinct("A").alias("A_exact"),
-    )
-    joined = approx.join(exact, "League", "left")
-    return joined.select(
-        "League",
-        F.coalesce("H_exact", "H_est").cast("long").alias("Home_Teams"),
-        F.coalesce("A_exact", "A_est").cast("long").alias("Away_Teams"),
-    )
+    def distinct(name: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.trim(name), log_buckets)), F.lit(0)).cast("long")
+
+    return results_loaded.groupBy("League").agg(distinct("Home_Team").alias("Home_Teams"), distinct("Away_Team").alias("Away_Teams"))
 
 
 def season_trend(results_loaded: DataFrame) -> DataFrame:
