@@ -9,7 +9,9 @@ confirmed on the full sets.
 Equal sets are one class before candidates are sought. In a bucket of candidates
 everyone is compared with a few pivots; a bucket whose members are not yet in one
 component goes on with more pivots, so no pair is left out and large groups of
-copies never pair up in full.
+copies never pair up in full. Each set also has a bitmap of its hashes: two bitmaps
+never differ in more bits than their sets do in shingles, which rules out most
+pairs just below the threshold before their full sets are fetched.
 
 Documents without words link with nothing. Every input row gives one output row;
 columns other than `doc_id` and `text` are ignored.
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.session import scratch_dir, ship_package
@@ -31,6 +33,7 @@ SHINGLE = 5
 BINS = 128
 BAND = 4  # coordinates a band; a pair at the threshold shares none of 32 bands once in 200,000 times
 PER_CENT = 75
+BITMAP = 16  # 64-bit words; tells sets of up to some 600 shingles apart, larger ones rarely
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,13 +88,27 @@ def _bands(items: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _bitmap(items: np.ndarray) -> np.ndarray:
+    bits = np.zeros(64 * BITMAP, np.uint8)
+    bits[items % np.uint64(64 * BITMAP)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
+def _may_link() -> Column:
+    """False only if the sizes or bitmaps of a member and a pivot exclude a link."""
+    sizes = F.least("n", "size") * 100 >= F.greatest("n", "size") * PER_CENT
+    apart = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("marks")[i])) for i in range(BITMAP)), F.lit(0))
+    return sizes & (apart * (100 + PER_CENT) <= (F.col("n") + F.col("size")) * (100 - PER_CENT))
+
+
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc, text in zip(batch["doc_id"], batch["text"]):
             items = shingles(text)
-            rows.append((doc, len(items), xxhash.xxh3_128_digest(items.tobytes()), _bands(items) if len(items) else None))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "bands"])
+            rows.append((doc, len(items), xxhash.xxh3_128_digest(items.tobytes()),
+                         *((_bands(items), _bitmap(items)) if len(items) else (None, None))))
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "bands", "bits"])
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,9 +148,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     folder = scratch_dir(spark, "neardup")
     docs = docs.select("doc_id", "text")
-    sketched = _kept(docs.mapInPandas(_sketches, "doc_id long, n_shingles long, same binary, bands array<long>"), folder, "sketches")
-    classes = sketched.filter("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    keys = classes.select("id", "n", F.explode("bands").alias("key"))
+    sketched = _kept(docs.mapInPandas(_sketches, "doc_id long, n_shingles long, same binary, bands array<long>, bits array<long>"), folder, "sketches")
+    classes = sketched.filter("n_shingles > 0").groupBy("same").agg(
+        F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "bits")))
+    keys = classes.select("id", F.col("n_shingles").alias("n"), "bits", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     members = _kept(keys.join(shared, "key"), folder, "members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
@@ -143,10 +161,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = members.withColumn("component", F.col("id"))
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(pivots))
-        chosen = members.groupBy("key", slot.alias("slot")).agg(F.min(F.struct(F.xxhash64("id"), "id", "n", "component")).alias("p"))
-        chosen = chosen.select("key", F.col("p.id").alias("pivot"), F.col("p.n").alias("size"), F.col("p.component").alias("other"))
-        alike = F.least("n", "size") * 100 >= F.greatest("n", "size") * PER_CENT  # else no link is possible
-        pairs = members.join(chosen, "key").filter("component != other").filter(alike).select(
+        chosen = members.groupBy("key", slot.alias("slot")).agg(F.min(F.struct(F.xxhash64("id"), "id", "n", "bits", "component")).alias("p"))
+        chosen = chosen.select("key", F.col("p.id").alias("pivot"), F.col("p.n").alias("size"), F.col("p.bits").alias("marks"), F.col("p.component").alias("other"))
+        pairs = members.join(chosen, "key").filter("component != other").filter(_may_link()).select(
             F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
         pairs = _kept(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), folder, f"pairs-{turn}")
         tried = pairs if tried is None else tried.unionByName(pairs)
@@ -161,18 +178,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         if turn == 0 or not found.isEmpty():
             grouped = components(links, folder, f"stars-{turn}")
-        rest = members.join(chosen.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti").select("key", "id", "n")
-        rest = rest.join(grouped, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+        rest = members.join(chosen.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti").select("key", "id", "n", "bits")
+        rest = rest.join(grouped, "id", "left").select("key", "id", "n", "bits", F.coalesce("component", "id").alias("component"))
         open_keys = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
         members = _kept(rest.join(open_keys, "key"), folder, f"members-{turn}")
-        turn, pivots = turn + 1, pivots * 4
+        turn, pivots = turn + 1, pivots * 8
 
     label = classes.select("same", "id")
     if grouped is not None:
         label = label.join(grouped, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     else:
         label = label.withColumnRenamed("id", "component")
-    out = sketched.drop("bands").join(label, "same", "left")
+    out = sketched.drop("bands", "bits").join(label, "same", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
