@@ -1,12 +1,16 @@
 """Odd inputs: repeated links in a payload, folders with spaces, constant columns."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.operators.loads import rating_entries
 from touchline.operators.profile import correlation_matrix
 from touchline.operators.stats import approx_teams_per_league
-from touchline.sources.csv_io import read_results_tree
+from touchline.sources.csv_io import read_league, read_results_tree
+from touchline.sources.tables import RESULTS
+from touchline.streaming.results import ResultsIngest
 
 
 def test_payload_with_a_repeated_link_keeps_every_link(spark):
@@ -25,6 +29,24 @@ def test_results_in_a_folder_with_a_space(spark, tmp_path):
     assert [tuple(r) for r in read_results_tree(spark, str(tmp_path / "Results"), schema).collect()] == [("A", "1-0", "la liga+")]
 
 
+def test_only_the_chosen_leagues_are_read(spark, tmp_path):
+    for league in ("one", "la liga", "three"):
+        (tmp_path / league).mkdir()
+        (tmp_path / league / "2020.csv").write_text(f"Home_Team,Result\n{league} FC,1-0\n")
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("Home_Team", "Result", "League")])
+    rows = read_league(spark, str(tmp_path), ["one", "la liga"], schema).collect()
+    assert {(r.Home_Team, r.League) for r in rows} == {("one FC", "one"), ("la liga FC", "la liga")}
+
+
+def test_a_rerun_batch_keeps_its_log_of_form_changes(spark, tmp_path):
+    link = "https://h.test/match/a/b/2014"
+    batch = spark.createDataFrame([(link, "A", "B", "2-0", 2014, 1, "l", datetime(2020, 5, 1), "f", None)], RESULTS)
+    ingest = ResultsIngest(spark, str(tmp_path), form=True)
+    ingest(batch, 0)
+    ingest(batch, 0)
+    assert spark.read.parquet(str(tmp_path / "form_changes")).count() == 2
+
+
 def test_constant_column_has_no_correlation(spark):
     df = spark.range(0, 147, 1, 3).select(F.lit(0.1).alias("c"), F.col("id").cast("double").alias("x"))
     found = {(r.Column_A, r.Column_B): r.Corr for r in correlation_matrix(df, ["c", "x"]).collect()}

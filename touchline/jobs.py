@@ -361,181 +361,6 @@ def reference_sql() -> dict[str, str]:
     return out
 
 
-# ----------------------------------------------------------------------------- statistics
-
-
-BASE_URL = "https://www.matchday-archive.test"
-
-
-def matches_per_league(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean matches per league."""
-    return stats.matches_per_league(results_load(spark, base_dir))
-
-
-def teams_per_league(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact distinct home and away teams per league."""
-    return stats.teams_per_league(results_load(spark, base_dir))
-
-
-def approx_teams_per_league(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sketch-based distinct home and away teams per league."""
-    return stats.approx_teams_per_league(results_load(spark, base_dir))
-
-
-def season_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Matches and home wins, losses and draws per season."""
-    return stats.season_trend(results_load(spark, base_dir))
-
-
-def team_venue_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Goals and net wins per team and venue."""
-    return stats.team_venue_totals(team_matches(spark, base_dir))
-
-
-def team_record(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Matches, wins, losses and draws per team."""
-    return stats.team_record(team_matches(spark, base_dir))
-
-
-def team_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Goals, net wins and home matches per team."""
-    return stats.team_totals(team_matches(spark, base_dir))
-
-
-def top_scoring_teams(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """The k highest-scoring teams."""
-    return stats.top_scoring_teams(team_totals(spark, base_dir), k)
-
-
-def outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Class balance of the outcome per league and overall."""
-    return stats.outcome_counts(match_features(spark, base_dir))
-
-
-def league_season_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Matches, teams, rounds, goals and result split per league season."""
-    return stats.league_season_summary(results_load(spark, base_dir))
-
-
-def referee_card_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Matches and cards per referee."""
-    return stats.referee_card_summary(match_info_load(spark, base_dir))
-
-
-def outcome_by_pitch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Home results per pitch surface."""
-    return stats.outcome_by_pitch(match_features(spark, base_dir))
-
-
-# ----------------------------------------------------------------------------- profiling
-
-def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type, present and missing counts of every season-totals column."""
-    return profile.profile_columns(season_totals(spark, base_dir))
-
-
-def missing_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Share of missing values per season-totals column, league and season."""
-    return profile.missing_map(season_totals(spark, base_dir), ("League", "Season"))
-
-
-def feature_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ten-bin histograms of the 20 model features."""
-    return profile.histograms(match_features(spark, base_dir), features.FEATURES, 10)
-
-
-def outcome_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Box-plot statistics of the home outcome per season."""
-    return profile.box_stats(season_totals(spark, base_dir), "Season", "Wins")
-
-
-def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pearson correlation of every pair of model features."""
-    return profile.correlation_matrix(match_features(spark, base_dir), features.FEATURES)
-
-
-def approx_feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate quartiles and median of every model feature."""
-    return profile.approx_quantiles(match_features(spark, base_dir), features.FEATURES)
-
-
-# ----------------------------------------------------------------------------- data quality
-
-def extract_page_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Home and away rating text of every stored analysis page."""
-    return pages.extract_page_ratings(Tables(spark, base_dir).rating_pages)
-
-
-def scraped_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Page URL and ratings of the latest stored page, per distinct match link."""
-    t = Tables(spark, base_dir)
-    return pages.scraped_ratings(t.match_info, t.rating_pages, BASE_URL)
-
-
-def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validation counts per raw table and check."""
-    t = Tables(spark, base_dir)
-    return quality.data_quality_report(
-        t.results, t.match_info, t.elo_dumps, t.team_info, pages.extract_page_ratings(t.rating_pages),
-    )
-
-
-def repeated_fixture_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Match keys repeated within results, match details or ratings."""
-    t = Tables(spark, base_dir)
-    return quality.repeated_fixture_keys(
-        loads.results_load(t.results), loads.match_info_load(t.match_info), loads.ratings_load(t.elo_dumps),
-    )
-
-
-def source_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per league season, matches with cards, ratings, stadium data and both."""
-    t = Tables(spark, base_dir)
-    return quality.source_coverage(
-        loads.results_load(t.results), loads.match_info_load(t.match_info), loads.ratings_load(t.elo_dumps),
-        loads.team_info_load(t.team_info, t.team_aliases),
-    )
-
-
-# ----------------------------------------------------------------------------- model scores
-
-def rating_rule_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accuracy of rating-difference rules per league and overall."""
-    return scores.rating_rule_scores(match_features(spark, base_dir))
-
-
-def overfit_gap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train minus test accuracy per league and rule."""
-    return scores.overfit_gap(rating_rule_scores(spark, base_dir))
-
-
-def model_shortlist(spark: SparkSession, base_dir: str, excluded=("Elo_t0", "Elo_t8")) -> DataFrame:
-    """Score rows without the excluded models."""
-    return scores.exclude_models(overfit_gap(spark, base_dir), excluded)
-
-
-def rank_models(spark: SparkSession, base_dir: str, model: str = "Elo_t4") -> DataFrame:
-    """One model's score rows ranked by test accuracy."""
-    return scores.rank_scores(rating_rule_scores(spark, base_dir), model)
-
-
-def best_model_per_league(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The most accurate model per league."""
-    return scores.best_model_per_league(rating_rule_scores(spark, base_dir))
-
-
-def melt_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean train and test accuracy per model in long form."""
-    return scores.melt_scores(rating_rule_scores(spark, base_dir))
-
-
-def classification_report(spark: SparkSession, base_dir: str, threshold: int = 3) -> DataFrame:
-    """Per-class precision, recall and F1 of the rating rule with threshold 3."""
-    f = match_features(spark, base_dir)
-    diff = F.col("Elo_home") - F.col("Elo_away")
-    return scores.classification_report(f.withColumn("Predicted", scores.rating_rule(diff, threshold)))
-
-
 # ----------------------------------------------------------------------------- models
 
 

@@ -64,8 +64,8 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     """Equal-width histograms over [min, max] of each column, all bins listed.
 
     A constant column uses [v - 0.5, v + 0.5]; the last bin also holds the
-    maximum. The per-column range is a tiny aggregate joined back (one row per
-    column).
+    maximum. The ranges have one row per column, so they are broadcast and the
+    values stay where they are.
     """
     values = _long_values(df, cols)
     ranges = values.groupBy("Column").agg(F.min("Value").alias("lo"), F.max("Value").alias("hi"))
@@ -75,7 +75,7 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
         F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
     )
     width = (F.col("hi") - F.col("lo")) / bins
-    binned = values.join(ranges, "Column").select(
+    binned = values.join(F.broadcast(ranges), "Column").select(
         "Column",
         F.least(F.floor((F.col("Value") - F.col("lo")) / width), F.lit(bins - 1)).cast("int").alias("Bin"),
     )

@@ -130,7 +130,9 @@ class ResultsIngest:
             changed = fresh.select(*FORM_COLUMNS).exceptAll(old_rows.select(*FORM_COLUMNS))
         else:
             changed = fresh.select(*FORM_COLUMNS)
-        changed.write.mode("overwrite").parquet(f"{self.root}/form_changes/batch={batch_id}")
+        log = f"{self.root}/form_changes/batch={batch_id}"
+        if read_table(self.spark, log) is None:  # a rerun finds nothing new, so the first log stays
+            changed.write.mode("overwrite").parquet(log)
         (
             fresh.repartition("League", "Key_Season").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("League", "Key_Season").parquet(form_path)
