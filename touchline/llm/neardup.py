@@ -59,32 +59,33 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(out)
 
 
-def sketch(items: np.ndarray) -> np.ndarray:
-    """One value for each bin: the first arrival over the rounds."""
-    out, empty = np.zeros(BINS, np.uint64), np.ones(BINS, bool)
-    edges = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
+def sketch(sets: list[np.ndarray]) -> np.ndarray:
+    """One row for each set, one value for each bin: the first arrival over the rounds.
+
+    All sets go through a round together; those whose bins are full drop out.
+    """
+    owner = np.repeat(np.arange(len(sets)), [len(items) for items in sets])
+    items = np.concatenate([np.zeros(0, np.uint64), *sets])
+    out = np.full(len(sets) * BINS, ~np.uint64(0))
+    empty = np.ones(len(sets) * BINS, bool)
     for turn in range(2 * BINS):
-        placed = _mix(items ^ _TURNS[turn])
-        if turn < BINS:
-            placed.sort()
-            first = np.searchsorted(placed, edges)
-            inside = first < len(placed)
-            value = placed[np.minimum(first, len(placed) - 1)]
-            new = empty & inside & (value >> np.uint64(57) == np.arange(BINS, dtype=np.uint64))
-            out[new] = value[new] + np.uint64(turn)
-            empty &= ~new
-        elif empty[turn - BINS]:
-            out[turn - BINS], empty[turn - BINS] = placed.min() + np.uint64(turn), False
-        if not empty.any():
+        if not len(items):
             break
-    return out
-
-
-def _bands(items: np.ndarray) -> np.ndarray:
-    rows = sketch(items).reshape(-1, BAND)
-    key = np.arange(len(rows), dtype=np.uint64)
+        placed = _mix(items ^ _TURNS[turn])
+        at = owner * BINS + ((placed >> np.uint64(57)).astype(np.int64) if turn < BINS else turn - BINS)
+        new = empty[at]
+        np.minimum.at(out, at[new], placed[new])
+        empty[at] = False
+        short = empty.reshape(-1, BINS).any(axis=1)[owner]
+        items, owner = items[short], owner[short]
+    return out.reshape(-1, BINS)
+
+
+def _bands(sets: list[np.ndarray]) -> np.ndarray:
+    rows = sketch(sets).reshape(len(sets), -1, BAND)
+    key = np.arange(rows.shape[1], dtype=np.uint64)
     for k in range(BAND):
-        key = _mix(key * _ODD + rows[:, k])
+        key = _mix(key * _ODD + rows[:, :, k])
     return key.view(np.int64)
 
 
@@ -103,12 +104,14 @@ def _may_link() -> Column:
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for doc, text in zip(batch["doc_id"], batch["text"]):
-            items = shingles(text)
-            rows.append((doc, len(items), xxhash.xxh3_128_digest(items.tobytes()),
-                         *((_bands(items), _bitmap(items)) if len(items) else (None, None))))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "bands", "bits"])
+        for at in range(0, len(batch), 500):
+            part = batch.iloc[at : at + 500]
+            sets = [shingles(text) for text in part["text"]]
+            yield pd.DataFrame({
+                "doc_id": part["doc_id"].array, "n_shingles": [len(items) for items in sets],
+                "same": [xxhash.xxh3_128_digest(items.tobytes()) for items in sets],
+                "bands": list(_bands(sets)), "bits": [_bitmap(items) for items in sets],
+            })
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,11 +152,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     folder = scratch_dir(spark, "neardup")
     docs = docs.select("doc_id", "text")
     sketched = _kept(docs.mapInPandas(_sketches, "doc_id long, n_shingles long, same binary, bands array<long>, bits array<long>"), folder, "sketches")
-    classes = sketched.filter("n_shingles > 0").groupBy("same").agg(
-        F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "bits")))
-    keys = classes.select("id", F.col("n_shingles").alias("n"), "bits", F.explode("bands").alias("key"))
+    classes = _kept(sketched.filter("n_shingles > 0").groupBy("same").agg(
+        F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "bits"))), folder, "classes")
+    keys = classes.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    members = _kept(keys.join(shared, "key"), folder, "members")
+    members = _kept(keys.join(shared, "key").join(classes.select("id", "bits"), "id"), folder, "members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = _kept(docs.join(wanted, "doc_id", "left_semi").mapInPandas(_sets, "id long, items array<long>").dropDuplicates(["id"]), folder, "sets")
 
