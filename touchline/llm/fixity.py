@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.session import checkpoint_root
+
 RANGE = 1 << 16  # bytes that a node of the lowest level covers
 FANOUT = 32
 LEVELS = 4
@@ -31,9 +33,13 @@ def warc_records(pages: DataFrame, per_archive: int = 500) -> DataFrame:
 
 
 def hash_tree(records: DataFrame) -> list[DataFrame]:
-    """Nodes (archive, node, digest) from the records up to the widest ranges."""
+    """Nodes (archive, node, digest) from the records up to the widest ranges.
+
+    The records are read and hashed once; all levels build on the stored digests.
+    """
+    checkpoint_root(records.sparkSession)
     content = F.coalesce("content", F.lit(""))
-    levels = [records.select("archive", F.col("offset").alias("node"), F.sha2(content, 256).alias("digest"))]
+    levels = [records.select("archive", F.col("offset").alias("node"), F.sha2(content, 256).alias("digest")).checkpoint()]
     for level in range(LEVELS):
         parent = F.floor(F.col("node") / (RANGE if level == 0 else FANOUT))
         children = F.transform(F.array_sort(F.collect_list(F.struct("node", "digest"))), lambda c: F.concat_ws(":", c["node"], c["digest"]))
@@ -51,6 +57,6 @@ def audit(one: DataFrame, other: DataFrame) -> DataFrame:
             branch = found.select("archive", F.col("node").alias("up")).distinct()
             a, b = (x.withColumn("up", up).join(branch, ["archive", "up"], "left_semi").drop("up") for x in (a, b))
         both = a.withColumnRenamed("digest", "x").join(b.withColumnRenamed("digest", "y"), ["archive", "node"], "full")
-        found = both.filter(~F.col("x").eqNullSafe(F.col("y")))
+        found = both.filter(~F.col("x").eqNullSafe(F.col("y"))).checkpoint()
     finding = F.when(F.col("y").isNull(), "missing").when(F.col("x").isNull(), "added").otherwise("changed")
     return found.select("archive", F.col("node").alias("offset"), finding.alias("finding"))
