@@ -18,6 +18,18 @@ def test_toxicity_without_labels(spark, odd_docs, sample):
     assert {r.score for r in toxicity.score_documents(odd_docs, model).collect()} == {0.0}
 
 
+def test_whole_words_and_unspaced_text_are_read(spark):
+    # Documents and labels made up for the test; "raping" and "笨蛋" stand for toxic words.
+    rows = [(i, f"the raping of {i}" if i % 2 else f"a rapid walk {i}", i % 2) for i in range(200)]
+    rows += [(i, "今天天气很好我们去公园" + ("笨蛋" if i % 2 else "散步"), i % 2) for i in range(200, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.select("doc_id", "toxic"))
+    found = spark.createDataFrame([(1, "a rapid walk"), (2, "the raping of"), (3, "我们去公园散步今天天气很好"), (4, "我们去公园今天天气很好笨蛋")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_documents(found, model).collect()}
+    assert max(scores[1], scores[3]) < min(scores[2], scores[4])
+    assert toxicity.words_of("Ab คนที่ 日本語x 好") == ["ab", "คนท", "นที", "ที่", "日本", "本語", "x", "好"]
+
+
 def test_segments_are_maximal():
     model = toxicity.Model({"bad": 1.0, "evil": 2.0}, 0.1, 0.01)
     words, found = model.segments("bad evil " + "fine " * 100 + "bad")

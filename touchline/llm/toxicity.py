@@ -1,12 +1,13 @@
 """Toxic passages as maximum-scoring segments.
 
-A word's stem (its first letters) scores by its log-odds between toxic and clean
-documents under a Dirichlet prior; stems without significant evidence cost a
-little. A linear-time scan finds every maximal segment of positive total, and
+A word scores by its log-odds between toxic and clean documents under a Dirichlet
+prior; words without significant evidence cost a little. In scripts that put no
+spaces between words, every overlapping character n-gram of a run counts as a
+word. A linear-time scan finds every maximal segment of positive total, and
 extreme-value statistics of clean text tell how surprising the best one is for
 a text of that length.
 
-Texts that are NULL, empty or without a toxic stem get the share of toxic
+Texts that are NULL, empty or without a toxic word get the share of toxic
 documents as their score. Without labels of both kinds every score is 0.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -24,13 +26,31 @@ from pyspark.sql import functions as F
 
 from touchline.session import ship_package
 
-STEM = 4
 FIT_ROWS = 20_000  # labelled documents that the model is fitted on, at most
 PRIOR = 50.0  # documents that the Dirichlet prior weighs
-SIGNIFICANT = 3.0  # least z-score of a toxic stem
+SIGNIFICANT = 3.0  # least z-score of a toxic word
 GAP = 0.05  # cost of any other word inside a passage
 CLEAR = 2.0  # passage score above which clean texts are counted for calibration
-_WORD = re.compile(r"[^\W\d_]+")
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x1F000)) if unicodedata.category(c)[0] == "M")
+_WORD = re.compile(rf"[^\W\d_]+(?:[{_MARKS}]+[^\W\d_]*)*")
+# Scripts without spaces: Chinese and Japanese; Thai, Lao, Tibetan, Burmese and Khmer.
+_PAIRS = "\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\U00020000-\U0003FFFF"
+_TRIPLES = "\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF"
+_UNSPACED = re.compile(f"[{_PAIRS}{_TRIPLES}]")
+_RUN = re.compile(f"([{_PAIRS}]+)|([{_TRIPLES}]+)|[^{_PAIRS}{_TRIPLES}]+")
+
+
+def words_of(text: str | None) -> list[str]:
+    """Lower-cased words; runs of a script without spaces give their overlapping n-grams."""
+    words = _WORD.findall((text or "").lower())
+    if not text or not _UNSPACED.search(text):
+        return words
+    out = []
+    for word in words:
+        for run in _RUN.finditer(word):
+            part, size = run[0], 2 if run[1] else 3 if run[2] else len(run[0])
+            out += [part[i : i + size] for i in range(max(1, len(part) - size + 1))]
+    return out
 
 
 @dataclass
@@ -41,10 +61,10 @@ class Model:
 
     def segments(self, text: str | None) -> tuple[int, list[tuple[float, int, int]]]:
         """Number of words and the maximal segments (score, first word, end)."""
-        stems = [w[:STEM] for w in _WORD.findall((text or "").lower())]
+        words = words_of(text)
         stack: list[tuple[float, float, int, int]] = []  # total before, total after, start, end
         total, last = 0.0, 0
-        for at, odds in enumerate(map(self.odds.get, stems)):
+        for at, odds in enumerate(map(self.odds.get, words)):
             if odds is None:
                 continue
             before = total - GAP * (at - last)
@@ -57,7 +77,7 @@ class Model:
                 before, start = stack[below][0], stack[below][2]
                 del stack[below:]
             stack.append((before, total, start, at + 1))
-        return len(stems), [(after - before, start, end) for before, after, start, end in stack]
+        return len(words), [(after - before, start, end) for before, after, start, end in stack]
 
     def score(self, n_words: int, best: float) -> float:
         """Chance that the text is toxic, from how rarely clean text of this length scores as high."""
@@ -65,15 +85,13 @@ class Model:
         return self.share / (self.share + (1 - self.share) * clean) if self.share else 0.0
 
 
-def _stem_odds(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
-    odds = {}
-    for stem, in_toxic, in_clean in counts:
-        prior = PRIOR * (in_toxic + in_clean) / (toxic + clean)
-        a, b = in_toxic + prior, in_clean + prior * clean / toxic
-        value = math.log(a / (toxic + PRIOR)) - math.log(b / (clean + PRIOR * clean / toxic))
-        if value > 0 and value / math.sqrt(1 / a + 1 / b) >= SIGNIFICANT:
-            odds[stem] = value
-    return odds
+def _word_odds(counts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
+    """Log-odds of the significant words of `counts` (word, toxic, clean); only these reach the driver."""
+    prior = F.lit(PRIOR / (toxic + clean)) * (F.col("toxic") + F.col("clean"))
+    a, b = F.col("toxic") + prior, F.col("clean") + prior * (clean / toxic)
+    value = F.log(a / (toxic + PRIOR)) - F.log(b / (clean + PRIOR * clean / toxic))
+    found = counts.select("word", value.alias("odds"), (value / F.sqrt(1 / a + 1 / b)).alias("z"))
+    return {r[0]: r[1] for r in found.filter((F.col("odds") > 0) & (F.col("z") >= SIGNIFICANT)).collect()}
 
 
 def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
@@ -87,14 +105,16 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
         found = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                found[int(toxic)].update({w[:STEM] for w in _WORD.findall((text or "").lower())} | {""})
-        yield pd.DataFrame([(s, found[1][s], found[0][s]) for s in found[0] | found[1]], columns=["stem", "toxic", "clean"])
+                found[int(toxic)].update(set(words_of(text)))
+        yield pd.DataFrame([(s, found[1][s], found[0][s]) for s in found[0] | found[1]], columns=["word", "toxic", "clean"])
 
-    counts = rows.mapInPandas(count, "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic"), F.sum("clean")).collect()
-    toxic, clean = next(((r[1], r[2]) for r in counts if r[0] == ""), (0, 0))
+    sizes = {int(r[0]): r[1] for r in rows.groupBy("toxic").count().collect()}
+    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return Model()
-    model = Model(_stem_odds([tuple(r) for r in counts if r[0]], toxic, clean), toxic / (toxic + clean))
+    counts = rows.mapInPandas(count, "word string, toxic long, clean long").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    model = Model(_word_odds(counts, toxic, clean), toxic / (toxic + clean))
 
     def calibrate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
