@@ -1,5 +1,7 @@
 """Learned operators: held-out accuracy, and defined results where nothing can be learned."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from touchline.llm import jobs, language, secrets, toxicity, urls
@@ -46,6 +48,17 @@ def test_language_of_odd_texts(spark, odd_docs, sample):
     assert len(found) == odd_docs.count() and [found[i].lang_pred for i in (1, 4, 7)] == ["und"] * 3
 
 
+def test_languages_are_learned_from_few_labels_among_many_copies(spark):
+    # Texts made up for the test: most have no language, and one text fills a third of the rows.
+    docs = spark.range(3000).selectExpr(
+        "id as doc_id", """case when id % 3 = 0 then 'the same old text' when id % 300 = 1 then concat('wir gehen nach hause ', id)
+        when id % 300 = 2 then concat('nous allons chez nous ', id) else concat('no language ', id) end as text""",
+        "case when id % 3 = 0 then 'en' when id % 300 = 1 then 'de' when id % 300 = 2 then 'fr' end as lang")
+    assert Counter(lang for _, lang in language._sample(docs, 15)) == {"en": 1, "de": 7, "fr": 7}
+    found = {r.doc_id: r.lang_pred for r in language.identify(docs, docs, fit_rows=15).collect()}
+    assert (found[0], found[301], found[302]) == ("en", "de", "fr")
+
+
 def test_field_finds_what_patterns_miss(spark, sample):
     # The sample assigns secrets with spaces and quotes only; these passwords are made up for the test.
     more = spark.range(100).selectExpr("1000000 + id as doc_id", "concat('the den password=', substr(md5(string(id)), 1, 18), ' of and') as text")

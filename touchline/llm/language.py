@@ -12,6 +12,7 @@ when there is nothing to learn from. Ties go to the language first in sort order
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,16 +66,33 @@ def fit(texts: list[str], langs: list[str], landmarks: int = LANDMARKS) -> tuple
     return names, (marks.T @ (root @ weights)).astype(np.float32)
 
 
+def _sample(labelled: DataFrame, fit_rows: int) -> list[tuple[str, str]]:
+    """Distinct (text, lang) with letters: all, or of each language as many as fit, by hash."""
+    usable = labelled.filter("lang is not null and text rlike '\\\\p{L}'").select("text", "lang", F.xxhash64("text").alias("h"))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("h", 0.02)).collect()
+    share, left = fit_rows, fit_rows  # what small languages leave unused goes to the larger ones
+    for done, size in enumerate(sorted(r[1] for r in sizes)):
+        share = max(1, left // (len(sizes) - done))
+        if size > share:
+            break
+        share, left = fit_rows, left - size
+    # Hashes up to a limit hold somewhat more texts than needed, so that few whole texts are moved.
+    wanted = 1.2 * share + 6 * share**0.5
+    limits = [(lang, (1 << 63) - 1 if size <= wanted else int(wanted / size * 2**64) - (1 << 63)) for lang, size in sizes]
+    near = F.broadcast(labelled.sparkSession.createDataFrame(limits, "lang string, most long"))
+    taken, chosen = Counter(), []
+    for text, lang, _ in sorted(usable.join(near, "lang").filter("h <= most").select("text", "lang", "h").distinct().collect(), key=lambda r: (r[2], r[1], r[0])):
+        taken[lang] += 1
+        if taken[lang] <= share:
+            chosen.append((text, lang))
+    return chosen
+
+
 def identify(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """doc_id, lang_pred and score of every document, learned from `labelled` (text, lang)."""
     spark = docs.sparkSession
     ship_package(spark)
-    usable = labelled.filter("lang is not null and text rlike '\\\\p{L}'")
-    chosen = usable.select("text", "lang", F.xxhash64("text").alias("h"))
-    total = labelled.count()
-    if total > 4 * fit_rows:  # thin out by hash first, so that few whole texts are sorted
-        chosen = chosen.filter(F.pmod("h", F.lit(total // (2 * fit_rows))) == 0)
-    sample = chosen.orderBy("h", "lang").limit(fit_rows).collect()
+    sample = _sample(labelled, fit_rows)
     shared = spark.sparkContext.broadcast(fit([r[0] for r in sample], [r[1] for r in sample]))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
