@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from touchline.llm import jobs, language, secrets, toxicity, urls
@@ -59,6 +60,15 @@ def test_languages_are_learned_from_few_labels_among_many_copies(spark):
     assert (found[0], found[301], found[302]) == ("en", "de", "fr")
 
 
+def test_language_of_very_long_texts():
+    # Random characters from two overlapping alphabets, made up for the test.
+    random = np.random.default_rng(1)
+    text = lambda lang, size: "".join(map(chr, random.integers(0x4E00, 0x4E00 + 3000, size) + 1500 * lang))
+    names, weights = language.fit([text(i % 2, 1000) for i in range(100)], [str(i % 2) for i in range(100)])
+    found = language._rows([text(i % 2, 500_000) for i in range(4)]) @ weights
+    assert [names[i] for i in found.argmax(axis=1)] == ["0", "1", "0", "1"]
+
+
 def test_field_finds_what_patterns_miss(spark, sample):
     # The sample assigns secrets with spaces and quotes only; these passwords are made up for the test.
     more = spark.range(100).selectExpr("1000000 + id as doc_id", "concat('the den password=', substr(md5(string(id)), 1, 18), ' of and') as text")

@@ -5,6 +5,8 @@ not counts), normalised by how many each has. Nyström landmarks approximate thi
 kernel, and one-versus-rest kernel ridge regression learns a score per language.
 As the kernel is a dot product over n-grams, landmarks and regression fold into
 one weight row per n-gram, so that scoring is a product with the presence rows.
+Long texts are read in blocks of equal size, whose presence rows are averaged:
+so are their scores, and no text fills all cells.
 
 Texts that are NULL or have no letter get `und` and score 0, as do all texts
 when there is nothing to learn from. Ties go to the language first in sort order.
@@ -23,14 +25,14 @@ from pyspark.sql import functions as F
 from touchline.session import ship_package
 
 CELLS = 1 << 14  # hashed n-grams
+BLOCK = 2_000  # characters in a block, at most
 FIT_ROWS = 4_000  # documents that the model is fitted on, at most
 LANDMARKS = 300
 RIDGE = 1e-3
 
 
-def presence(text: str) -> np.ndarray:
-    """Cells of the distinct 1- to 3-grams of the whole text."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+def presence(codes: np.ndarray) -> np.ndarray:
+    """Cells of the distinct 1- to 3-grams of all characters."""
     seen = np.zeros(CELLS, bool)
     grams = np.zeros(len(codes), np.uint32)
     for n in (1, 2, 3):
@@ -42,11 +44,14 @@ def presence(text: str) -> np.ndarray:
 
 
 def _rows(texts: list[str]) -> np.ndarray:
-    """Presence rows of unit length."""
+    """Per text the mean of its blocks' presence rows, each of unit length."""
     out = np.zeros((len(texts), CELLS), np.float32)
     for row, text in zip(out, texts):
-        cells = presence(text)
-        row[cells] = 1 / np.sqrt(max(1, len(cells)))
+        codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+        blocks = -(-len(codes) // BLOCK)
+        for k in range(blocks):  # two characters more, for the n-grams across the border
+            cells = presence(codes[k * len(codes) // blocks : (k + 1) * len(codes) // blocks + 2])
+            row[cells] += 1 / (blocks * np.sqrt(len(cells)))
     return out
 
 
