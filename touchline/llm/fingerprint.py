@@ -1,9 +1,13 @@
 """Document fingerprints: a hash tree over sections, paragraphs and phrases.
 
-Blank lines part sections, line ends part paragraphs, and every four words of a
-paragraph are a phrase. Equal roots mean equal texts; where roots differ, the
-differing branches locate the edits, and the share of common phrases tells how
-alike two texts are. NULL counts as an empty text.
+Blank lines part sections, line ends part paragraphs, and every word of a
+paragraph begins a phrase: itself and up to three words that follow it there.
+Phrases overlap, so that an edit changes only those that hold it. In scripts
+without spaces every character is a word.
+
+Equal roots mean equal texts; where roots differ, the differing branches locate
+the edits, and the share of common phrases tells how alike two texts are. NULL
+counts as an empty text.
 """
 
 from __future__ import annotations
@@ -11,24 +15,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PHRASES = r"\s*+(?:\S++\s*+){1,4}|\s++"
+UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORDS = rf"(?:[{UNSPACED}]|[^\s{UNSPACED}]++)\s*+|\s++"
 
 
-def root(text: Column) -> Column:
-    """Digest of the section digests, each made from its paragraphs' digests."""
+def tree(text: Column) -> Column:
+    """Sections of paragraphs of leaves: the digests of the phrases in their order, spaces included."""
+    def leaves(words: Column) -> Column:
+        return F.transform(words, lambda word, i: F.sha2(F.concat_ws("", word, *[F.get(words, i + k) for k in (1, 2, 3)]), 256))
+
     def section(part: Column) -> Column:
-        return F.sha2(F.concat_ws(",", F.transform(F.split(part, "\n", -1), lambda p: F.sha2(p, 256))), 256)
+        words = F.transform(F.split(part, "\n", -1), lambda p: F.regexp_extract_all(p, F.lit(WORDS), F.lit(0)))
+        return F.transform(words, leaves)
+
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n", -1), section)
+
 
-    return F.sha2(F.concat_ws(",", F.transform(F.split(text, "\n\n", -1), section)), 256)
+def _digest(parts: Column) -> Column:
+    return F.sha2(F.concat_ws(",", parts), 256)
 
 
-def phrases(text: Column) -> Column:
-    """Distinct digests of the tree's leaves."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PHRASES), F.lit(0)), lambda p: F.xxhash64(p)))
+def root(branches: Column) -> Column:
+    """Digest of a tree's section digests, each made from its paragraphs' digests, and these from their leaves."""
+    return _digest(F.transform(branches, lambda section: _digest(F.transform(section, _digest))))
+
+
+def phrases(branches: Column) -> Column:
+    """Distinct leaves of a tree, shortened to 64 bits."""
+    return F.array_distinct(F.transform(F.flatten(F.flatten(branches)), lambda leaf: F.xxhash64(leaf)))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Twice the common leaves over all leaves; 1 for two empty texts."""
+    """Twice the common leaves over all leaves; 1 for two texts without words."""
     both = F.size(one) + F.size(other)
     return F.when(both == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(one, other)) / both)
 
@@ -36,7 +54,7 @@ def likeness(one: Column, other: Column) -> Column:
 def changed_paragraphs(before: Column, after: Column) -> Column:
     """Positions (section, paragraph from 0) whose digest differs between two texts."""
     def sections(text: Column) -> Column:
-        return F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n", -1), lambda s: F.transform(F.split(s, "\n", -1), lambda p: F.sha2(p, 256)))
+        return F.transform(tree(text), lambda section: F.transform(section, _digest))
 
     compared = F.zip_with(sections(before), sections(after), lambda a, b: F.when(
         a.eqNullSafe(b), F.array().cast("array<int>")).otherwise(F.filter(
@@ -73,11 +91,12 @@ def compare_with_edit(docs: DataFrame) -> DataFrame:
     n, quarter = F.char_length("text"), F.floor(F.char_length("text") / 4).cast("int")
     edited = with_next(docs).withColumn("edited", F.concat(
         F.substring("text", F.lit(1), (n - quarter).cast("int")), F.substring("next_text", F.lit(1), quarter)))
-    leaves = edited.select(
+    trees = edited.select(
         "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        root(F.col("text")).alias("fingerprint"), root(F.col("edited")).alias("edited_fingerprint"),
-        phrases(F.col("text")).alias("own"), phrases(F.col("edited")).alias("changed"), phrases(F.col("next_text")).alias("following"),
-    )
+        tree(F.col("text")).alias("own"), tree(F.col("edited")).alias("changed"), tree(F.col("next_text")).alias("following"))
+    leaves = trees.select(
+        "doc_id", "n_chars", "edited_sha256", root(F.col("own")).alias("fingerprint"), root(F.col("changed")).alias("edited_fingerprint"),
+        phrases(F.col("own")).alias("own"), phrases(F.col("changed")).alias("changed"), phrases(F.col("following")).alias("following"))
     return leaves.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("following")).alias("near_next"))
