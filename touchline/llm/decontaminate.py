@@ -6,26 +6,28 @@ longest match that ends at every word. A match of a whole window (13 words, or
 a shorter item in full) marks its words as hit.
 
 NULL and wordless texts have no hits. Repeated items count separately, items
-without words never match, and every input row gives one output row. Columns
-of the documents other than `doc_id` and `text` are ignored.
+without words never match, and every input row counts for itself, also when its
+doc_id is NULL or repeated.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.session import ship_package
+from touchline.session import scratch_dir, ship_package
 
 WINDOW = 13
+ONE_IN = 20  # a document is contaminated when at least one word in so many is hit
 BLOCK_WORDS = 200_000  # words of test items in one automaton, which bounds what tasks receive
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_HITS = "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
+_HITS = "n_words long, spans array<struct<start:long,end:long>>, items array<string>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -144,31 +146,40 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str,
     yield block
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per document: n_words, spans of hit words and the items that occur."""
+def _with_overlaps(docs: DataFrame, benchmark: DataFrame, window: int, block_words: int) -> DataFrame:
+    """Every input row as the struct `doc`, with its n_words, spans and items.
+
+    For more than one block of items the rows are numbered and stored first, so
+    that the findings of all blocks come together per row, whatever its doc_id.
+    """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select("doc_id", "text")
-    found = None
-    count = 0
-    for block in _blocks(benchmark, block_words):
+
+    def scanner(block: list[tuple[str, list[bytes]]]) -> Callable[[Column], Column]:
         shared = spark.sparkContext.broadcast(SuffixAutomaton(block, window))
 
-        def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            automaton = shared.value
-            for batch in batches:
-                rows = []
-                for doc, text in zip(batch["doc_id"], batch["text"]):
-                    words = words_of(text)
-                    spans, items = automaton.scan(words)
-                    rows.append((doc, len(words), [{"start": a, "end": b} for a, b in spans], sorted(items)))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_words", "spans", "items"])
-
-        part = docs.mapInPandas(scan, _HITS)
+        def scan(texts: pd.Series) -> pd.DataFrame:
+            rows = []
+            for text in texts:
+                words = words_of(text)
+                spans, items = shared.value.scan(words)
+                rows.append((len(words), [{"start": a, "end": b} for a, b in spans], sorted(items)))
+            return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+
+        return F.pandas_udf(scan, _HITS).asNondeterministic()  # else a filter on the result scans again
+
+    rows = docs.select(F.struct("*").alias("doc"))
+    blocks = _blocks(benchmark, block_words)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return rows.withColumn("hits", scanner(first)(F.col("doc.text"))).select("doc", "hits.*")
+    stored = f"{scratch_dir(spark, 'overlaps')}/rows"
+    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    found = None
+    for block in chain([first, second], blocks):
+        part = rows.select("row", scanner(block)(F.col("doc.text")).alias("hits")).select("row", "hits.*")
         found = part if found is None else found.unionByName(part)
-        count += 1
-    if count == 1:
-        return found
     merged = F.aggregate(
         F.array_sort(F.flatten(F.collect_list("spans"))), F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)"),
         lambda done, x: F.when((F.size(done) > 0) & (F.element_at(done, -1)["end"] >= x["start"]), F.concat(
@@ -176,17 +187,29 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, b
             F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], x["end"]).alias("end"))),
         )).otherwise(F.concat(done, F.array(x))),
     )
-    return found.groupBy("doc_id").agg(
+    found = found.groupBy("row").agg(
         F.max("n_words").alias("n_words"), merged.alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    return rows.join(found, "row").drop("row")
+
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Per document: n_words, spans of hit words and the items that occur."""
+    return _with_overlaps(docs.select("doc_id", "text"), benchmark, window, block_words).select("doc.doc_id", "n_words", "spans", "items")
+
+
+def _n_hit() -> Column:
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+
+
+def _contaminated(one_in: int) -> Column:
+    return (_n_hit() > 0) & (F.lit(one_in) * _n_hit() >= F.col("n_words"))
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, one_in: int = 20) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     """Hit counts per document; contaminated when at least one word in `one_in` is hit."""
-    hits = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return find_overlaps(docs, benchmark).select(
-        "doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"), "spans",
-    ).withColumn("contaminated", (F.col("n_hit") > 0) & (F.lit(one_in) * F.col("n_hit") >= F.col("n_words")))
+        "doc_id", "n_words", _n_hit().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"), "spans", _contaminated(one_in).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
