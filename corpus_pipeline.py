@@ -19,7 +19,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return decontaminate.remove_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

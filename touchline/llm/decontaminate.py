@@ -212,7 +212,25 @@ def contamination(docs: DataFrame, benchmark: DataFrame, one_in: int = ONE_IN) -
         F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"), "spans", _contaminated(one_in).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without the contaminated ones; the others stay as they are."""
-    bad = contamination(docs, benchmark).filter("contaminated").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti")
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text without the words of `spans` and what stands between them."""
+    raw = text.encode("utf-8", "surrogatepass")
+    places = [m.span() for m in _WORD.finditer(raw.lower())]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(raw[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass")
+
+
+def remove_contamination(docs: DataFrame, benchmark: DataFrame, one_in: int = ONE_IN, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents without the contaminated ones; from the others the hit
+    passages are cut, and n_chars is brought up to date."""
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else without_spans(t, [(s["start"], s["end"]) for s in found]) for t, found in zip(texts, spans)], dtype=object)
+
+    kept = _with_overlaps(docs, benchmark, WINDOW, block_words).filter(~_contaminated(one_in))
+    hit = F.when(F.size("spans") > 0, F.col("doc.text"))  # other texts need not be sent to Python
+    kept = kept.select("doc", F.coalesce(F.pandas_udf(cut, "string")(hit, "spans"), "doc.text").alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return kept.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
