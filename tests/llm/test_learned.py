@@ -92,6 +92,14 @@ def test_url_rules_and_reputation(spark):
     }
 
 
+def test_new_hosts_inherit_from_domains_below_public_suffixes(spark):
+    # Hosts made up for the test.
+    outcomes = spark.createDataFrame(
+        [(f"h{i % 9}.spam.co.uk", 1) for i in range(300)] + [(f"h{i % 9}.fine{i % 50}.co.uk", 0) for i in range(3000)], "host string, bad int")
+    pages = spark.createDataFrame([(1, "http://new.spam.co.uk/"), (2, "http://new.fine1.co.uk/"), (3, "http://new.spam.co.uk:8080/")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in urls.judge(pages, outcomes).collect()} == {1: "block", 2: "allow", 3: "block"}
+
+
 def test_audit_finds_the_damage(spark):
     rows = [(a, o * 40_000, f"record {a} {o}") for a in range(3) for o in range(50)]
     one = spark.createDataFrame(rows, "archive long, offset long, content string")

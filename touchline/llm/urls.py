@@ -17,6 +17,74 @@ RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 STRENGTH = 10.0  # labelled pages that each prior weighs
 LIMIT = 0.5  # share of bad pages that the bound must exceed
 DEVIATIONS = 1.645  # of the posterior below its mean
+# Public suffixes of two labels: second-level labels under which anyone can register, by country.
+_SECOND_LEVEL = """
+uk co org me ltd plc net sch ac gov nhs police
+au com net org edu gov asn id
+nz co net org ac govt geek gen kiwi maori school iwi health mil cri
+jp co or ne ac ad ed go gr lg
+kr co or ne re pe go ac hs ms es sc kg mil
+cn com net org edu gov ac mil
+tw com net org edu gov idv mil game ebiz club
+hk com net org edu gov idv
+sg com net org edu gov per
+my com net org edu gov mil name
+in co net org firm gen ind ac edu res gov mil nic
+pk com net org edu gov fam biz web
+bd com net org edu gov ac mil
+lk com net org edu gov sch ac ltd
+np com net org edu gov mil
+id co or web sch ac go mil net my biz desa ponpes
+th co or in ac go mi net
+vn com net org edu gov ac biz info name pro health int
+ph com net org edu gov ngo mil
+kh com net org edu gov per mil
+br com net org edu gov blog wiki eco art adv eng ind inf jus med mil mp psi rec srv tur tv
+ar com net org edu gob gov int mil tur musica mutual coop
+mx com net org edu gob
+co com net org edu gov nom mil
+pe com net org edu gob nom mil
+ve com net org edu gob co info web mil
+ec com net org edu gob fin info med pro mil
+uy com net org edu gub mil
+py com net org edu gov coop mil
+bo com net org edu gob int mil tv web
+za co net org web ac gov edu law mil nom school
+ke co or ne ac go me mobi info sc
+ng com net org edu gov name mobi sch mil i
+gh com org edu gov mil
+tz co or ne ac go sc me mobi info hotel mil tv
+ug co or ne ac go sc com org
+zw co org ac gov mil
+zm co com net org edu gov ac biz info mil sch
+eg com net org edu gov eun mil name sci
+ma co net org ac gov press
+tr com net org edu gov gen web info biz av bbs bel dr k12 kep mil name pol tel tsk tv
+il co net org ac gov muni k12 idf
+sa com net org edu gov med pub sch
+ae co net org ac gov sch mil
+kw com net org edu gov emb ind
+qa com net org edu gov name sch mil
+lb com net org edu gov
+jo com net org edu gov name sch mil
+ir co net org ac gov sch id
+ua com net org edu gov in kiev kyiv lviv odessa kharkov dp
+pl com net org edu gov info biz waw
+hu co org info priv sport
+ro com org info nom store firm rec arts nt tm www
+pt com org edu gov net int nome publ
+es com org edu gob nom
+it gov edu
+fr com asso nom prd tm gouv
+gr com net org edu gov
+cy com net org ac gov biz ltd press pro tm
+at co or ac gv
+rs co org edu ac gov in
+ru com net org pp msk spb
+by com gov mil of
+kz com net org edu gov mil
+"""
+SUFFIXES = [f"{second}.{top}" for top, *seconds in map(str.split, _SECOND_LEVEL.strip().splitlines()) for second in seconds]
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -53,11 +121,19 @@ def reputation(outcomes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, fl
 
 
 def domain_of(host: str | Column) -> Column:
-    return F.substring_index(host, ".", -2)
+    """The registered domain: one label more than the public suffix."""
+    name = F.substring_index(host, ":", 1)
+    return F.when(_two_labels(name), F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2))
 
 
 def suffix_of(host: str | Column) -> Column:
-    return F.substring_index(host, ".", -1)
+    """The public suffix: two labels where SUFFIXES has them, else the last."""
+    name = F.substring_index(host, ":", 1)
+    return F.when(_two_labels(name), F.substring_index(name, ".", -2)).otherwise(F.substring_index(name, ".", -1))
+
+
+def _two_labels(name: Column) -> Column:
+    return F.substring_index(name, ".", -2).isin(SUFFIXES)
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
