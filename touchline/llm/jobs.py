@@ -1,4 +1,4 @@
-"""Jobs over a folder with the tables documents, labels, pages and benchmark.
+"""Jobs over a folder with the tables documents, labels, pages, benchmark and embeddings.
 
 Each takes (spark, folder) and returns a DataFrame over every row of its table.
 """
@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontaminate, fingerprint, language, licenses, neardup, secrets, toxicity, urls
+from touchline.llm import bpe, decontaminate, fingerprint, language, licenses, mixing, neardup, phrases, secrets, toxicity, urls, whitening
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -72,3 +72,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     return language.identify(docs, docs.filter(_fold(4) != 2).select("text", "lang")).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per vector and component, for the 16 components of largest variance."""
+    found = whitening.whiten(_read(spark, folder, "embeddings").select("vec_id", "embedding"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents mixed by source; in code point order, NULL last, sources weigh 1, 2, 3, 1, ..."""
+    weigh = lambda sources: {s: i % 3 + 1 for i, s in enumerate(sorted(sources, key=lambda s: (s is None, s or "")))}
+    return mixing.mix(_read(spark, folder, "documents"), weigh)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    return phrases.collocations(_read(spark, folder, "documents"))
