@@ -165,12 +165,10 @@ def test_small_league_reported_with_null_scores(spark, features):
     assert all(0 <= r["Train_Accuracy"] <= 1 for r in rows if r["League"] == "All")
 
 
-def test_linear_svm_votes(spark, features):
-    rows = suite.model_rows(features)
-    data = scale_features(rows, "standard", F.col("Split") == "train", "Group")
-    out = models.linear_svm(data, "Group", "Scaled", F.col("Split") == "train")
-    labels = {r[0] for r in out.select("Predicted_Label").distinct().collect()}
-    assert labels <= {0.0, 1.0, 2.0}
+def test_linear_svm_beats_majority(spark, features):
+    scores = suite.single_model_scores(features, ["SVM_Scaler", "SVM_Ext"]).collect()
+    counts = [r["count"] for r in suite.model_rows(features).filter(F.col("Split") == "test").groupBy("Label").count().collect()]
+    assert all(r["Test_Accuracy"] >= max(counts) / sum(counts) - 0.02 for r in scores)
 
 
 def _numpy_gbm(x, y, rounds, rate, depth, k=3):
@@ -236,3 +234,107 @@ def test_one_hot_omits_first_level(spark):
     got = [(r["T_onehot"], r["R_onehot"]) for r in rows]
     assert got == [([1.0, 0.0], [1.0, 0.0]), ([0.0, 0.0], [0.0, 0.0]), ([0.0, 1.0], [1.0, 0.0]),
                    ([0.0, 0.0], [0.0, 1.0])]
+
+
+def test_fits_over_several_tasks_match_one_task(spark):
+    from touchline.ml import parallel
+
+    df, *_ = _toy(spark, n=240)
+    one = df.withColumn("Group", F.lit("All"))
+    fits = [
+        lambda x, y, peers: [v for j, t, p in boosting.fit_stumps(x, y, peers, 3, 0.5, 256, 3) for v in (j, t, *p.ravel())],
+        lambda x, y, peers: linear.newton(x, y, np.ones(len(y)), peers, 1.0),
+    ]
+    for fit in fits:
+        alone, together = (parallel.fit_groups(one, "Group", "Scaled", "Label", fit, task_rows)["All"] for task_rows in (1000, 80))
+        assert np.allclose(alone, together, atol=1e-6)
+
+
+def test_network_matches_a_plain_one():
+    from touchline.ml import network
+    from touchline.ml.parallel import Peers
+
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(size=(40, 4)), rng.integers(0, 3, 40)
+
+    def loss(layers):
+        h = x
+        for w, b in layers[:-1]:
+            h = np.where(h @ w + b > 0, h @ w + b, 0)
+        z = h @ layers[-1][0] + layers[-1][1]
+        return sum(np.log(np.exp(row).sum()) - row[label] for row, label in zip(z, y))
+
+    layers = network.first_layers([4, 8, 8, 8, 3], 1)
+    slopes, at = network.gradients(layers, x, np.eye(3)[y]), 0
+    for part in [p for layer in layers for p in layer]:
+        for i in np.ndindex(part.shape):
+            kept = part[i]
+            part[i] = kept + 1e-6
+            up = loss(layers)
+            part[i] = kept - 1e-6
+            assert abs((up - loss(layers)) / 2e-6 - slopes[at]) < 1e-4
+            part[i] = kept
+            at += 1
+    assert at == len(slopes)
+    fitted = network.fit_network(x, y, Peers(), steps=500, rate=0.01)
+    assert (network.outputs(fitted, x)[-1].argmax(axis=1) == y).mean() > 0.9
+
+
+def test_svm_has_the_least_objective():
+    from touchline.ml import svm
+    from touchline.ml.parallel import Peers
+
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(200, 3))
+    sign = np.where(x[:, 0] + rng.normal(size=200) > 0.3, 1.0, -1.0)
+    objective = lambda b: (b[1:] ** 2).sum() / 2 + np.maximum(0, 1 - sign * (b[0] + x @ b[1:])).sum()
+    beta = svm.hinge(x, sign, Peers(), 1.0)
+    descent, best = np.zeros(4), np.inf
+    for step in range(1, 20_001):
+        short = sign * (descent[0] + x @ descent[1:]) < 1
+        slope = np.concatenate([[-sign[short].sum()], descent[1:] - (sign[short, None] * x[short]).sum(axis=0)])
+        descent = descent - slope / (10 + step)
+        best = min(best, objective(descent))
+    assert objective(beta) <= best + 1e-3
+
+
+def test_boosted_logistic_matches_numpy(spark):
+    df, x, y, group = _toy(spark, n=150)
+    out = boosting.adaboost_logistic(df.withColumn("Split", F.lit("train")), rounds=4)
+    got = {r["Link"]: int(r["Predicted_Label"]) for r in out.collect()}
+    for g in ("g1", "g2"):
+        at = np.flatnonzero(group == g)
+        w, votes = np.full(len(at), 1 / len(at)), np.zeros((len(at), 3))
+        for _ in range(4):
+            # Equal losses and penalty: repeat the fit with weights by plain gradient steps on their sum.
+            beta, xt = np.zeros((3, 4)), np.hstack([np.ones((len(at), 1)), x[at]])
+            for _ in range(5000):
+                p = np.exp(xt @ beta.T)
+                p /= p.sum(axis=1, keepdims=True)
+                slope = ((p - np.eye(3)[y[at]]) * w[:, None]).T @ xt
+                slope[:, 1:] += beta[:, 1:]
+                beta -= 0.3 * slope
+            p = np.exp(xt @ beta.T)
+            log_p = np.log(p / p.sum(axis=1, keepdims=True))
+            votes += 2 * (log_p - log_p.mean(axis=1, keepdims=True))
+            code = np.where(np.eye(3)[y[at]] == 1, 1, -0.5)
+            w = w * np.exp(-0.5 * 2 / 3 * (code * log_p).sum(axis=1))
+            w /= w.sum()
+        assert [got[f"r{i}"] for i in at] == list(votes.argmax(axis=1))
+
+
+def test_whole_suite_from_saved_features_to_saved_scores(spark, sf001, tmp_path):
+    from touchline.plans import pipelines
+
+    pipelines.write_match_features(spark, sf001, str(tmp_path))
+    scores = pipelines.write_model_scores(spark, f"{tmp_path}/match_features", str(tmp_path), per_league=True).collect()
+    leagues = {}
+    for r in scores:
+        leagues.setdefault(r["League"], []).append(r)
+    assert len(leagues) > 3 and all({r["Model"] for r in rows} == set(suite.CONFIG_NAMES) and len(rows) == 12 for rows in leagues.values())
+    fitted = [r for r in scores if r["Train_Accuracy"] is not None]
+    assert 12 < len(fitted) < len(scores) and all(0 <= r["Test_Accuracy"] <= 1 for r in fitted)
+    saved = spark.read.csv(f"{tmp_path}/model_scores", header=True)
+    assert saved.columns == ["League", "Model", "Train_Accuracy", "Test_Accuracy"] and saved.count() == len(scores)
+    forest = [r for r in fitted if r["Model"].startswith("RandForest")]
+    assert all(r["Train_Accuracy"] > 0.95 for r in forest)

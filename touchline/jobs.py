@@ -18,7 +18,9 @@ from touchline.functions import (
 )
 from touchline.ml import prepare as ml_prepare, reports as ml_reports, suite
 from touchline.operators import form, joins, loads, pages, profile, quality, scores, stats
-from touchline.plans import features, season_totals as totals
+from touchline.plans import features, pipelines, season_totals as totals
+from touchline.session import scratch_dir
+from touchline.sources.csv_io import write_per_league
 from touchline.sources.tables import Tables
 from touchline.streaming import ratings as stream_ratings, results as stream_results
 
@@ -439,14 +441,21 @@ def mlp_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
     return _config_scores(spark, base_dir, ["MLP"])
 
 
+def _suite_scores(spark: SparkSession, base_dir: str, per_league: bool) -> DataFrame:
+    """Saves the feature table per league, fits the suite on it and saves the scores as CSV."""
+    folder = scratch_dir(spark, "model-suite")
+    write_per_league(match_features(spark, base_dir), f"{folder}/match_features")
+    return pipelines.write_model_scores(spark, f"{folder}/match_features", folder, per_league)
+
+
 def model_suite_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """All twelve configurations on all leagues together."""
-    return suite.model_suite(match_features(spark, base_dir))
+    return _suite_scores(spark, base_dir, per_league=False)
 
 
 def model_suite_per_league(spark: SparkSession, base_dir: str) -> DataFrame:
     """All twelve configurations per league and on all leagues."""
-    return suite.model_suite(match_features(spark, base_dir), per_league=True)
+    return _suite_scores(spark, base_dir, per_league=True)
 
 
 def predict_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:

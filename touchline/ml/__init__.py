@@ -2,6 +2,6 @@
 on training rows, Spark ML models, boosting, and the model suite.
 
 Everything is *grouped*: a `Group` column names the training set a row belongs
-to ('All', or a league), and scalers, boosting rounds and scoring run for all
-groups in the same Spark jobs.
+to ('All', or a league), and scalers, fits and scoring run for all groups in the
+same Spark jobs.
 """

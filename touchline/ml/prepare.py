@@ -100,7 +100,8 @@ def apply_scalers(rows: DataFrame, fitted: Sequence[tuple[str, Sequence[int], Da
     """
     joined = rows
     for kind, _, state in fitted:
-        joined = joined.join(state, group, "left") if group else joined.crossJoin(state)
+        # One short row per group, so a large league is not dealt to one task.
+        joined = joined.join(F.broadcast(state), group, "left") if group else joined.crossJoin(F.broadcast(state))
     parts = [_scaled(features, positions, kind) for kind, positions, _ in fitted]
     if passthrough:
         parts.append(F.array(*[F.col(features)[p] for p in passthrough]))
