@@ -230,10 +230,12 @@ def test_one_hot_omits_first_level(spark):
     from touchline.ml.reports import one_hot
 
     df = spark.createDataFrame([("b", "x"), ("a", ""), ("c", "x"), ("a", "y")], "T string, R string")
-    rows = one_hot(df, ("T", "R")).collect()
-    got = [(r["T_onehot"], r["R_onehot"]) for r in rows]
-    assert got == [([1.0, 0.0], [1.0, 0.0]), ([0.0, 0.0], [0.0, 0.0]), ([0.0, 1.0], [1.0, 0.0]),
-                   ([0.0, 0.0], [0.0, 1.0])]
+    dense = lambda v: [dict(zip(v["indices"], v["values"])).get(i, 0.0) for i in range(v["size"])]
+    got = sorted((dense(r["T_onehot"]), dense(r["R_onehot"])) for r in one_hot(df, ("T", "R")).collect())
+    assert got == sorted([([1.0, 0.0], [1.0, 0.0]), ([0.0, 0.0], [0.0, 0.0]), ([0.0, 1.0], [1.0, 0.0]),
+                          ([0.0, 0.0], [0.0, 1.0])])
+    none = one_hot(df.selectExpr("cast(null as string) T", "R"), ("T", "R")).first()["T_onehot"]
+    assert (none["size"], none["indices"]) == (0, [])
 
 
 def test_fits_over_several_tasks_match_one_task(spark):

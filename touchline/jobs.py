@@ -16,8 +16,8 @@ from touchline.functions import (
     clean_capacity as capacity_expr, clean_referee as referee_expr, country_code, link_keys,
     match_path, parse_score, pitch_code,
 )
-from touchline.ml import prepare as ml_prepare, reports as ml_reports, suite
-from touchline.operators import form, joins, loads, pages, profile, quality, scores, stats
+from touchline.ml import forecast, prepare as ml_prepare, reports as ml_reports, suite
+from touchline.operators import aliases, form, joins, loads, pages, profile, quality, ratings, scores, stats
 from touchline.plans import features, pipelines, season_totals as totals
 from touchline.session import scratch_dir
 from touchline.sources.csv_io import write_per_league
@@ -503,3 +503,31 @@ def league_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every team's all-time record against each opponent."""
     return stats.head_to_head(team_matches(spark, base_dir))
+
+
+def standings_by_round(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The league table after every round of a season."""
+    return stats.standings_by_round(team_matches(spark, base_dir))
+
+
+def alias_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The team that each stadium row without a team most likely means."""
+    t = Tables(spark, base_dir)
+    return aliases.alias_candidates(t.results, t.team_info)
+
+
+def ratings_from_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both teams' ratings before every match, from earlier results alone."""
+    return ratings.ratings_from_results(results_load(spark, base_dir))
+
+
+def predict_unplayed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Win, draw and loss probabilities of every match without a valid score."""
+    t = Tables(spark, base_dir)
+    unplayed = features.unplayed_features(t.results, t.match_info, t.elo_dumps, t.team_info, t.team_aliases)
+    return forecast.predict_unplayed(match_features(spark, base_dir), unplayed)
+
+
+def season_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy per season of a model trained on the seasons before it."""
+    return forecast.season_backtest(match_features(spark, base_dir))

@@ -3,13 +3,16 @@ held-out classification report of logistic regression with mixed scaling."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import clean_capacity
 from touchline.ml import models
 from touchline.ml.prepare import apply_scalers, fit_scaler, split_column
 from touchline.operators.scores import classification_report
+from touchline.session import checkpoint_root
 
 CATEGORICAL = ("Home_Team", "Away_Team", "League", "Referee", "Pitch", "Country")
 
@@ -22,25 +25,29 @@ REPORT_MINMAX = (
 )
 
 
-def one_hot(df: DataFrame, cols=CATEGORICAL) -> DataFrame:
-    """Replace each categorical column by an indicator array, omitting its first sorted level.
+def one_hot(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
+    """Replace each categorical column by a sparse indicator vector, omitting its first sorted level.
 
-    Level lists are the distinct values of each column (metadata, as a string
-    indexer would collect); the indicators are built row-wise with built-in
-    array expressions. Position i of `<col>_onehot` is 1.0 when the value is
-    the (i + 2)-th level in sorted order.
+    `<col>_onehot` has the vector's `size`, the `indices` that are set and their `values`:
+    index i stands for level i + 1, counted from 0 in sorted order. The first level and
+    NULL set none. The levels are a table that is joined to the rows; the input is
+    evaluated once and stored.
     """
-    out = df
+    checkpoint_root(df.sparkSession)
+    stored = df.checkpoint()
+    levels = stored.select(*cols).unpivot([], list(cols), "_column", "_level").filter("_level is not null").distinct()
+    order = Window.partitionBy("_column").orderBy("_level")
+    levels = levels.withColumn("_at", F.row_number().over(order) - 2).checkpoint()
+    sizes = levels.agg(*[F.coalesce(F.max(F.when(F.col("_column") == c, F.col("_at") + 1)), F.lit(0)).alias(f"_size_{c}") for c in cols])
+    out = stored.crossJoin(F.broadcast(sizes))
     for c in cols:
-        levels = [r[0] for r in df.select(c).distinct().filter(F.col(c).isNotNull()).orderBy(c).collect()]
-        kept = levels[1:]
-        lit_levels = F.array(*[F.lit(v) for v in kept]) if kept else F.array().cast("array<string>")
-        position = F.array_position(lit_levels, F.col(c))
-        indicator = F.transform(
-            F.sequence(F.lit(1), F.lit(max(len(kept), 1))),
-            lambda i: F.when(i == position, F.lit(1.0)).otherwise(F.lit(0.0)),
-        )
-        out = out.withColumn(f"{c}_onehot", indicator if kept else F.array().cast("array<double>"))
+        own = levels.filter(F.col("_column") == c).select(F.col("_level").alias(c), "_at")
+        set_ = F.col("_at") >= 0
+        vector = F.struct(
+            F.col(f"_size_{c}").alias("size"),
+            F.when(set_, F.array("_at")).otherwise(F.array().cast("array<int>")).alias("indices"),
+            F.when(set_, F.array(F.lit(1.0))).otherwise(F.array().cast("array<double>")).alias("values"))
+        out = out.join(own, c, "left").withColumn(f"{c}_onehot", vector).drop("_at", f"_size_{c}")
     return out.drop(*cols)
 
 

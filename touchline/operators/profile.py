@@ -7,11 +7,15 @@ number of Spark jobs does not grow with the number of columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import checkpoint_root, ship_package
+
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: its 1-based position, Spark type name, present and missing counts."""
@@ -94,7 +98,8 @@ def box_stats(df: DataFrame, by: str, value: str) -> DataFrame:
     1.5 IQR, and the number of outliers, per group.
 
     The quartiles are exact `percentile` aggregates; whiskers and outliers come
-    from a second aggregate over the rows joined to their group's fences.
+    from a second aggregate over the rows joined to their group's fences, one short row
+    per group, which are broadcast.
     """
     v = F.col(value).cast("double")
     rows = df.select(by, v.alias("_v")).filter(F.col("_v").isNotNull())
@@ -110,7 +115,7 @@ def box_stats(df: DataFrame, by: str, value: str) -> DataFrame:
         (F.col("Q3") + 1.5 * (F.col("Q3") - F.col("Q1"))).alias("_hi"),
     )
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    whisk = rows.join(fences.select(by, "_lo", "_hi"), by).groupBy(by).agg(
+    whisk = rows.join(F.broadcast(fences.select(by, "_lo", "_hi")), by).groupBy(by).agg(
         F.min(F.when(inside, F.col("_v"))).alias("Lower_Whisker"),
         F.max(F.when(inside, F.col("_v"))).alias("Upper_Whisker"),
         F.count_if(~inside).alias("Outliers"),
@@ -120,47 +125,55 @@ def box_stats(df: DataFrame, by: str, value: str) -> DataFrame:
     )
 
 
+PAIR_FIELDS = ("n", "sa", "sb", "sab", "saa", "sbb")
+
+
+def _pair_sums(cols: Sequence[str], means: Sequence[float]):
+    """Per task and pair of columns: sums and products about `means`, and ranges, of rows that have both."""
+    d = len(cols)
+    at = np.triu_indices(d)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, low, high = np.zeros((6, d, d)), np.full((d, d), np.inf), np.full((d, d), -np.inf)
+        for batch in batches:
+            present = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]) - means
+            x, m = np.where(present, values, 0.0), present.astype(float)
+            sums += np.array([m.T @ m, x.T @ m, m.T @ x, x.T @ x, (x * x).T @ m, m.T @ (x * x)])
+            for b in range(d):  # range of every column over the rows that have column b
+                both = present & present[:, b : b + 1]
+                low[:, b] = np.minimum(low[:, b], np.where(both, values, np.inf).min(axis=0, initial=np.inf))
+                high[:, b] = np.maximum(high[:, b], np.where(both, values, -np.inf).max(axis=0, initial=-np.inf))
+        parts = dict(zip(PAIR_FIELDS, sums)) | {"la": low, "ha": high, "lb": low.T, "hb": high.T}
+        yield pa.RecordBatch.from_pydict({"a": at[0].astype(np.int32), "b": at[1].astype(np.int32)} | {k: v[at] for k, v in parts.items()})
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, in long form.
 
-    Each row emits one (A, B, a, b) entry per unordered pair whose two values
-    are present (pairwise-complete rows); a grouped aggregate then computes
-    count, covariance and both deviations per pair. Partial aggregation keeps
-    one row per pair and task, so the shuffle is tiny. NULL when fewer than
-    two rows or either column is constant over them.
+    Each pair counts the rows that have both values. The input is evaluated once and
+    stored; a first pass takes the means, about which every task then multiplies its
+    rows into one matrix of products. NULL when fewer than two rows have both values or
+    either column is constant over them.
     """
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-
-    def value(c: str) -> str:
-        return "CAST(`" + c.replace("`", "``") + "` AS DOUBLE)"
-
-    def name(c: str) -> str:
-        return "'" + c.replace("'", "\\'") + "'"
-
-    # One SQL expression string: a single call builds all pair entries.
-    entries = F.expr("array(" + ", ".join(
-        f"named_struct('A', {name(cols[i])}, 'B', {name(cols[j])}, 'va', {value(cols[i])}, 'vb', {value(cols[j])})"
-        for i, j in pairs
-    ) + ")")
-    long = df.select(F.inline(entries)).filter(F.col("va").isNotNull() & F.col("vb").isNotNull())
-    stats = long.groupBy("A", "B").agg(
-        F.count(F.lit(1)).alias("N"), F.covar_pop("va", "vb").alias("cov"),
-        F.stddev_pop("va").alias("sa"), F.stddev_pop("vb").alias("sb"),
-        ((F.min("va") < F.max("va")) & (F.min("vb") < F.max("vb"))).alias("varies"),
-    )
-    grid = df.sparkSession.createDataFrame([(cols[i], cols[j]) for i, j in pairs], "A string, B string")
-    full = grid.join(stats, ["A", "B"], "left").select(
-        "A", "B", F.coalesce("N", F.lit(0)).cast("long").alias("N"),
-        F.when(
-            (F.col("N") >= 2) & F.col("varies"),
-            F.when(F.col("A") == F.col("B"), F.lit(1.0)).otherwise(
-                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cov") / (F.col("sa") * F.col("sb"))))),
-        ).alias("Corr"),
-    )
-    mirrored = full.filter(F.col("A") != F.col("B")).select(
-        F.col("B").alias("A"), F.col("A").alias("B"), "N", "Corr")
-    return full.unionByName(mirrored).select(
-        F.col("A").alias("Column_A"), F.col("B").alias("Column_B"), "N", "Corr")
+    spark = df.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
+    stored = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).checkpoint()
+    means = [m or 0.0 for m in stored.agg(*[F.avg(c) for c in stored.columns]).first()]
+    names = [*PAIR_FIELDS, "la", "ha", "lb", "hb"]
+    parts = stored.mapInArrow(_pair_sums(cols, means), "a int, b int, " + ", ".join(f"{n} double" for n in names))
+    pairs = parts.groupBy("a", "b").agg(
+        *[F.sum(n).alias(n) for n in PAIR_FIELDS], ((F.min("la") < F.max("ha")) & (F.min("lb") < F.max("hb"))).alias("varies"))
+    spread = lambda s, ss: F.col(ss) - F.col(s) * F.col(s) / F.col("n")
+    corr = (F.col("sab") - F.col("sa") * F.col("sb") / F.col("n")) / F.sqrt(spread("sa", "saa") * spread("sb", "sbb"))
+    bounded = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
+    found = pairs.select("a", "b", F.col("n").cast("long").alias("N"), F.when((F.col("n") >= 2) & F.col("varies"), bounded).alias("Corr"))
+    both = found.unionByName(found.filter("a != b").select(F.col("b").alias("a"), F.col("a").alias("b"), "N", "Corr"))
+    name = lambda c: F.array(*map(F.lit, cols))[F.col(c)]
+    return both.select(name("a").alias("Column_A"), name("b").alias("Column_B"), "N", "Corr")
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:

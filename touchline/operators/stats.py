@@ -193,6 +193,27 @@ def league_table(team_match_rows: DataFrame) -> DataFrame:
     )
 
 
+def standings_by_round(team_match_rows: DataFrame) -> DataFrame:
+    """The table of every league season after each of its rounds, all its teams included.
+
+    A team that did not play in a round keeps its figures. Teams equal in points, goal
+    difference and goals share a position.
+    """
+    season, total = ["League", "Season"], lambda c: F.sum(F.col(c).cast("long"))
+    scored = team_match_rows.groupBy(*season, "Round", "Team").agg(
+        F.count(F.lit(1)).alias("Matches"), total("Win").alias("Wins"), total("Draw").alias("Draws"), total("Loss").alias("Losses"),
+        total("Goals").alias("Goals"), total("Conceded").alias("Conceded"))
+    rounds = scored.groupBy(*season).agg(F.collect_set("Round").alias("_rounds"))
+    grid = scored.select(*season, "Team").distinct().join(rounds, season).select(*season, F.explode("_rounds").alias("Round"), "Team")
+    so_far = Window.partitionBy(*season, "Team").orderBy("Round").rowsBetween(Window.unboundedPreceding, 0)
+    figures = ["Matches", "Wins", "Draws", "Losses", "Goals", "Conceded"]
+    table = grid.join(scored, [*season, "Round", "Team"], "left").select(
+        *season, "Round", "Team", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long").alias(c) for c in figures])
+    table = table.withColumns({"Goal_Difference": F.col("Goals") - F.col("Conceded"), "Points": 3 * F.col("Wins") + F.col("Draws")})
+    place = Window.partitionBy(*season, "Round").orderBy(F.desc("Points"), F.desc("Goal_Difference"), F.desc("Goals"))
+    return table.withColumn("Position", F.rank().over(place).cast("int"))
+
+
 def head_to_head(team_match_rows: DataFrame) -> DataFrame:
     """All-time record of every team against every opponent it has met, from
     the team's point of view (each pairing appears once per direction)."""

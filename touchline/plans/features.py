@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from touchline.operators.form import sides_to_matches, team_rows, with_prior_form
 from touchline.operators.joins import KEYS, card_lookup, rating_lookup
 from touchline.operators.loads import (
-    match_info_load, ratings_load, results_load, seasons_after, team_info_load,
+    match_info_load, parsed_results, ratings_load, results_load, seasons_after, team_info_load,
 )
 
 HISTORY = [
@@ -52,6 +52,14 @@ def build_match_features(results_loaded: DataFrame, match_info_loaded: DataFrame
                          stadiums: DataFrame) -> DataFrame:
     """Feature rows from already-cleaned inputs (see `match_features`)."""
     kept = complete_matches(results_loaded, match_info_loaded, ratings_loaded)
+    return with_history(kept, stadiums).select(*MATCH_FEATURE_COLUMNS)
+
+
+def with_history(kept: DataFrame, stadiums: DataFrame) -> DataFrame:
+    """The columns of the feature table and the link path, for matches with keys, cards and ratings.
+
+    Matches without a score get their features too, and add nothing to any history.
+    """
     stadium = stadiums.select(
         F.col("Team").alias("_team"), F.col("Capacity").alias("Capacity"),
         F.col("Pitch_Code").alias("Pitch"), F.col("Country_Code").alias("Country"),
@@ -77,7 +85,7 @@ def build_match_features(results_loaded: DataFrame, match_info_loaded: DataFrame
     side_cols = ["League", "Season", "Round", *HISTORY]
     wide = sides_to_matches(history, side_cols, carry="_match")
     return wide.select(
-        "Outcome", "Home_Team", "Away_Team",
+        "Match_Path", "Outcome", "Home_Team", "Away_Team",
         F.col("HT_Season").alias("Season"), F.col("HT_Round").alias("Round"),
         "Capacity", "Pitch", "Country", "Elo_home", "Elo_away",
         *[f"HT_{c}" for c in HISTORY], *[f"AT_{c}" for c in HISTORY],
@@ -85,6 +93,21 @@ def build_match_features(results_loaded: DataFrame, match_info_loaded: DataFrame
     )
 
 
+def unplayed_features(results: DataFrame, match_info: DataFrame, elo_dumps: DataFrame,
+                      team_info: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    """Features of matches after 2012 that have no valid score yet, formed as if each came next.
+
+    They pass the same window as the played matches, so that each sees the history up to
+    its place in the season; their own cards aren't needed, and ratings may be missing.
+    """
+    ratings = ratings_load(elo_dumps)
+    played = complete_matches(results_load(results), match_info_load(match_info), ratings)
+    keyed = parsed_results(results).filter("Reason = 'bad_result' and Home_Score is null and Away_Score is null")
+    coming = seasons_after(keyed, 2012, "File_Season", "Season").join(rating_lookup(ratings), KEYS, "left")
+    coming = coming.select(*[F.col(c) if c in coming.columns else F.lit(None).cast(played.schema[c].dataType).alias(c) for c in played.columns])
+    return with_history(played.unionByName(coming), team_info_load(team_info, team_aliases)).filter("Outcome is null")
+
+
 def match_features(results: DataFrame, match_info: DataFrame, elo_dumps: DataFrame,
                    team_info: DataFrame, team_aliases: DataFrame) -> DataFrame:
     """The flagship per-match feature table, from the raw tables."""
