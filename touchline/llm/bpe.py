@@ -28,7 +28,7 @@ from touchline.session import ship_package
 
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _END, _SUFFIX = "\0", "</w>"
-_MEMO = 400_000  # remembered words or pairs per worker; only speed depends on it
+_MEMO = 100_000  # remembered words or pairs per worker; only speed depends on it
 
 
 def _byte_letters() -> list[str]:
@@ -149,7 +149,7 @@ class WordBpe:
         return self.texts.join(np.asarray(ids, np.int64)).decode()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def load(definition: str) -> WordBpe:
     return WordBpe(definition)
 

@@ -27,7 +27,7 @@ WINDOW = 13
 ONE_IN = 20  # a document is contaminated when at least one word in so many is hit
 BLOCK_WORDS = 200_000  # words of test items in one automaton, which bounds what tasks receive
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_HITS = "n_words long, spans array<struct<start:long,end:long>>, items array<string>"
+_HITS = "n_words long, spans array<struct<start:long,end:long>>, items array<string>, cut string"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -146,8 +146,9 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str,
     yield block
 
 
-def _with_overlaps(docs: DataFrame, benchmark: DataFrame, window: int, block_words: int) -> DataFrame:
-    """Every input row as the struct `doc`, with its n_words, spans and items.
+def _with_overlaps(docs: DataFrame, benchmark: DataFrame, window: int, block_words: int, one_in: int | None = None) -> DataFrame:
+    """Every input row as the struct `doc`, with its n_words, spans and items and, with
+    `one_in`, as `cut` the text without its spans where it has some and is not contaminated.
 
     For more than one block of items the rows are numbered and stored first, so
     that the findings of all blocks come together per row, whatever its doc_id.
@@ -155,7 +156,11 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, window: int, block_wor
     spark = docs.sparkSession
     ship_package(spark)
 
-    def scanner(block: list[tuple[str, list[bytes]]]) -> Callable[[Column], Column]:
+    def cut(text: str | None, n_words: int, spans: list) -> str | None:
+        hit = sum(s["end"] - s["start"] for s in spans)
+        return without_spans(text, [(s["start"], s["end"]) for s in spans]) if one_in and 0 < one_in * hit < n_words else None
+
+    def scanner(block: list[tuple[str, list[bytes]]], last: bool) -> Callable[[Column], Column]:
         shared = spark.sparkContext.broadcast(SuffixAutomaton(block, window))
 
         def scan(texts: pd.Series) -> pd.DataFrame:
@@ -163,8 +168,9 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, window: int, block_wor
             for text in texts:
                 words = words_of(text)
                 spans, items = shared.value.scan(words)
-                rows.append((len(words), [{"start": a, "end": b} for a, b in spans], sorted(items)))
-            return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+                found = [{"start": a, "end": b} for a, b in spans]
+                rows.append((len(words), found, sorted(items), cut(text, len(words), found) if last else None))
+            return pd.DataFrame(rows, columns=["n_words", "spans", "items", "cut"])
 
         return F.pandas_udf(scan, _HITS).asNondeterministic()  # else a filter on the result scans again
 
@@ -172,13 +178,13 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, window: int, block_wor
     blocks = _blocks(benchmark, block_words)
     first, second = next(blocks), next(blocks, None)
     if second is None:
-        return rows.withColumn("hits", scanner(first)(F.col("doc.text"))).select("doc", "hits.*")
+        return rows.withColumn("hits", scanner(first, last=True)(F.col("doc.text"))).select("doc", "hits.*")
     stored = f"{scratch_dir(spark, 'overlaps')}/rows"
     rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(stored)
     rows = spark.read.parquet(stored)
     found = None
     for block in chain([first, second], blocks):
-        part = rows.select("row", scanner(block)(F.col("doc.text")).alias("hits")).select("row", "hits.*")
+        part = rows.select("row", scanner(block, last=False)(F.col("doc.text")).alias("hits")).select("row", "hits.*")
         found = part if found is None else found.unionByName(part)
     merged = F.aggregate(
         F.array_sort(F.flatten(F.collect_list("spans"))), F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)"),
@@ -189,7 +195,9 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, window: int, block_wor
     )
     found = found.groupBy("row").agg(
         F.max("n_words").alias("n_words"), merged.alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-    return rows.join(found, "row").drop("row")
+    apart = F.pandas_udf(lambda texts, sizes, spans: pd.Series(list(map(cut, texts, sizes, spans)), dtype=object), "string")
+    hit = F.when(F.size("spans") > 0, F.col("doc.text"))  # other texts need not be sent to Python
+    return rows.join(found, "row").drop("row").withColumn("cut", apart(hit, "n_words", "spans") if one_in else F.lit(None).cast("string"))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -226,11 +234,7 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, one_in: int = ONE_IN, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The documents without the contaminated ones; from the others the hit
     passages are cut, and n_chars is brought up to date."""
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else without_spans(t, [(s["start"], s["end"]) for s in found]) for t, found in zip(texts, spans)], dtype=object)
-
-    kept = _with_overlaps(docs, benchmark, WINDOW, block_words).filter(~_contaminated(one_in))
-    hit = F.when(F.size("spans") > 0, F.col("doc.text"))  # other texts need not be sent to Python
-    kept = kept.select("doc", F.coalesce(F.pandas_udf(cut, "string")(hit, "spans"), "doc.text").alias("text"))
+    kept = _with_overlaps(docs, benchmark, WINDOW, block_words, one_in).filter(~_contaminated(one_in))
+    kept = kept.select("doc", F.coalesce("cut", "doc.text").alias("text"))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return kept.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

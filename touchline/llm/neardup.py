@@ -198,6 +198,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, and all that have none."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each group of near duplicates, and all that have none.
+
+    The rows are stored with a number of their own, so that NULL and repeated ids do no harm.
+    """
+    number = "_row"
+    while number in docs.columns:
+        number += "_"
+    rows = _kept(docs.withColumn(number, F.monotonically_increasing_id()), scratch_dir(docs.sparkSession, "numbered"), "rows")
+    dropped = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text")).filter("not kept").select(F.col("doc_id").alias(number))
+    return rows.join(dropped, number, "left_anti").drop(number)

@@ -25,6 +25,7 @@ KINDS = ("assign", "access", "hex", "model")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key", "bearer", "credential", "auth")
 FIT_ROWS = 20_000  # documents that the field is fitted on, at most
 FIT_WINDOWS = 8  # token windows that one of them gives, at most
+FIT_COPIES = 5  # times that equal windows count, at most
 REACH = 4  # tokens on either side in a training window
 SHAPES = ("edge", "word", "long word", "keyword", "assign", "quote", "mark", "digits", "long digits", "code", "hex", "upper", "mixed")
 GROUPS = np.array([0, 1, 1, 1, 2, 2, 2, 3, 3, 1, 4, 4, 4])  # alike shapes, so that one seen rarely borrows from the others
@@ -64,9 +65,11 @@ def shape_of(token: str) -> int:
 
 class _Shapes(dict):
     def __missing__(self, token: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[token] = shape = shape_of(token)
+        shape = shape_of(token)
+        if len(token) <= 32:  # some 5 MB in a worker, at most
+            if len(self) > 30_000:
+                self.clear()
+            self[token] = shape
         return shape
 
 
@@ -185,7 +188,7 @@ def fit(docs: DataFrame, fit_rows: int = FIT_ROWS) -> Field:
     seen = rows.mapInPandas(_windows, "found array<int>, noisy int, tags array<int>").groupBy("found", "noisy", "tags").count().collect()
     if not any(1 in r.tags for r in seen):
         return Field()
-    times = np.array([min(r["count"], 5) for r in seen])
+    times = np.array([min(r["count"], FIT_COPIES) for r in seen])
     repeat = lambda values: np.repeat(np.array(values), times, axis=0)
     return Field().fit(repeat([r.found for r in seen]), repeat([r.noisy for r in seen]), repeat([r.tags for r in seen]))
 

@@ -5,10 +5,12 @@ prior; words without significant evidence cost a little. In scripts that put no
 spaces between words, every overlapping character n-gram of a run counts as a
 word. A linear-time scan finds every maximal segment of positive total, and
 extreme-value statistics of clean text tell how surprising the best one is for
-a text of that length.
+a text of that length. What this surprise says about toxicity is learned from the
+labelled texts of both kinds.
 
-Texts that are NULL, empty or without a toxic word get the share of toxic
-documents as their score. Without labels of both kinds every score is 0.
+Texts that are NULL, empty or without a toxic word get the lowest score. Without
+labels of both kinds every score is 0. Every row is scored by its own text, so ids may
+be NULL or repeated there; for learning, labels of equal ids count once, as toxic if any is.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +61,8 @@ class Model:
     odds: dict[str, float] = field(default_factory=dict)
     share: float = 0.0
     rate: float = 0.0  # clean passages per word, carried back to score 0
+    offset: float = 0.0  # the log-odds of toxicity rise from here
+    slope: float = 1.0  # by this much per unit of surprise
 
     def segments(self, text: str | None) -> tuple[int, list[tuple[float, int, int]]]:
         """Number of words and the maximal segments (score, first word, end)."""
@@ -79,10 +84,29 @@ class Model:
             stack.append((before, total, start, at + 1))
         return len(words), [(after - before, start, end) for before, after, start, end in stack]
 
-    def score(self, n_words: int, best: float) -> float:
-        """Chance that the text is toxic, from how rarely clean text of this length scores as high."""
+    def surprise(self, n_words: int, best: float) -> float:
+        """How rarely the best passage of a clean text of this length scores as high (minus the log of its chance)."""
         clean = -math.expm1(-self.rate * n_words * math.exp(-best)) if best > 0 else 1.0
-        return self.share / (self.share + (1 - self.share) * clean) if self.share else 0.0
+        return -math.log(max(clean, 1e-300))
+
+    def score(self, n_words: int, best: float) -> float:
+        """Chance that a text with this best passage is toxic."""
+        return 1 / (1 + math.exp(-self.offset - self.slope * self.surprise(n_words, best))) if self.share else 0.0
+
+    def score_text(self, text: str | None) -> float:
+        words, segments = self.segments(text)
+        return self.score(words, max((s[0] for s in segments), default=0.0))
+
+
+def _logistic(surprise: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Offset and slope of the chance of toxicity, by Newton's method with a small penalty on the slope."""
+    x = np.column_stack([np.ones(len(surprise)), surprise])
+    weights, penalty = np.zeros(2), np.diag([1e-6, 1.0])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ weights))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (toxic - p) - penalty @ weights)
+        weights = weights + step / max(1.0, np.abs(step).max())
+    return float(weights[0]), float(weights[1])
 
 
 def _word_odds(counts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
@@ -116,13 +140,19 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     model = Model(_word_odds(counts, toxic, clean), toxic / (toxic + clean))
 
-    def calibrate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [model.segments(text) for text in batch["text"]]
-            yield pd.DataFrame({"words": [n for n, _ in found], "high": [sum(s[0] >= CLEAR for s in segments) for _, segments in found]})
-
-    words, high = rows.filter("toxic = 0").mapInPandas(calibrate, "words long, high long").agg(F.sum("words"), F.sum("high")).first()
-    model.rate = math.exp(CLEAR) * ((high or 0) + 1) / max(1, words or 0)
+            yield pd.DataFrame({
+                "toxic": batch["toxic"], "words": [n for n, _ in found], "high": [sum(s[0] >= CLEAR for s in segments) for _, segments in found],
+                "best": [max((s[0] for s in segments), default=0.0) for _, segments in found]})
+
+    # One short row per labelled document, of which there are `fit_rows` at most.
+    texts = rows.mapInPandas(measure, "toxic long, words long, high long, best double").orderBy("words", "best", "toxic").toPandas()
+    plain = texts[texts["toxic"] == 0]
+    model.rate = math.exp(CLEAR) * (int(plain["high"].sum()) + 1) / max(1, int(plain["words"].sum()))
+    surprise = np.array([model.surprise(n, best) for n, best in zip(texts["words"], texts["best"])])
+    model.offset, model.slope = _logistic(surprise, texts["toxic"].to_numpy(float))
     return model
 
 
@@ -146,6 +176,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents without those that score as toxic."""
-    toxic = score_documents(docs, fit(docs, labels)).filter(F.col("score") >= threshold).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti")
+    """The rows of `docs` without those whose text scores as toxic."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+    score = F.pandas_udf(lambda texts: texts.map(shared.value.score_text).astype(float), "double")
+    return docs.filter(score("text") < threshold)
