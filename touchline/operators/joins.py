@@ -47,17 +47,18 @@ def join_ratings_by_pair(match_info_loaded: DataFrame, ratings_loaded: DataFrame
     return joined.select("Link", "HT_Link", "AT_Link", "Season", "Rating_Season", "Elo_home", "Elo_away")
 
 
-def card_lookup(match_info_loaded: DataFrame) -> DataFrame:
-    """One card row per key for seasons after 2012: smallest Link, then smallest totals."""
-    cards = seasons_after(match_info_loaded).filter(F.col("HT_Link").isNotNull())
+def card_lookup(match_info_loaded: DataFrame, after: int | None = 2012) -> DataFrame:
+    """One card row per key, by default for seasons after 2012: smallest Link, then smallest totals."""
+    cards = seasons_after(match_info_loaded, after) if after is not None else match_info_loaded
+    cards = cards.filter(F.col("HT_Link").isNotNull())
     cards = cards.select(*KEYS, "Link", "HT_Game_Penalty_Cards", "AT_Game_Penalty_Cards")
     order = [*asc("Link"), *asc("HT_Game_Penalty_Cards"), *asc("AT_Game_Penalty_Cards")]
     return pick_one(cards, KEYS, order).drop("Link")
 
 
-def rating_lookup(ratings_loaded: DataFrame) -> DataFrame:
-    """One complete rating row per key for seasons after 2012: smallest Link, then smallest ratings."""
-    ratings = usable_ratings(ratings_loaded).select(*KEYS, "Link", "Elo_home", "Elo_away")
+def rating_lookup(ratings_loaded: DataFrame, after: int | None = 2012) -> DataFrame:
+    """One complete rating row per key, by default for seasons after 2012: smallest Link, then smallest ratings."""
+    ratings = usable_ratings(ratings_loaded, after).select(*KEYS, "Link", "Elo_home", "Elo_away")
     order = [*asc("Link"), *asc("Elo_home"), *asc("Elo_away")]
     return pick_one(ratings, KEYS, order).drop("Link")
 

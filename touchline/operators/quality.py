@@ -102,12 +102,15 @@ def repeated_fixture_keys(results_loaded: DataFrame, match_info_loaded: DataFram
 
 def source_coverage(results_loaded: DataFrame, match_info_loaded: DataFrame, ratings_loaded: DataFrame,
                     stadiums: DataFrame) -> DataFrame:
-    """Per league season: matches and how many have cards, ratings, stadium data, or both cards and ratings."""
-    cards = card_lookup(match_info_loaded).select(
+    """Per league season: matches, how many have cards, ratings and stadium data, and how many the feature table keeps.
+
+    The feature table starts after 2012, so earlier seasons have no complete matches.
+    """
+    cards = card_lookup(match_info_loaded, after=None).select(
         *KEYS,
         (F.col("HT_Game_Penalty_Cards").isNotNull() & F.col("AT_Game_Penalty_Cards").isNotNull()).alias("_cards"),
     )
-    ratings = rating_lookup(ratings_loaded).select(*KEYS, F.lit(True).alias("_rating"))
+    ratings = rating_lookup(ratings_loaded, after=None).select(*KEYS, F.lit(True).alias("_rating"))
     teams = stadiums.select(F.col("Team").alias("_team"), F.lit(True).alias("_stadium"))
     joined = (
         results_loaded.join(cards, KEYS, "left").join(ratings, KEYS, "left")
@@ -115,10 +118,11 @@ def source_coverage(results_loaded: DataFrame, match_info_loaded: DataFrame, rat
     )
     has_cards = F.coalesce("_cards", F.lit(False))
     has_rating = F.coalesce("_rating", F.lit(False))
+    recent = (F.col("File_Season") > 2012) & (F.col("Season") > 2012)
     return joined.groupBy("League", "Season").agg(
         F.count(F.lit(1)).alias("Matches"),
         F.count_if(has_cards).alias("With_Cards"),
         F.count_if(has_rating).alias("With_Rating"),
         F.count_if(F.coalesce("_stadium", F.lit(False))).alias("With_Stadium"),
-        F.count_if(has_cards & has_rating).alias("Complete"),
+        F.count_if(has_cards & has_rating & recent).alias("Complete"),
     )

@@ -335,16 +335,26 @@ FROM fixed
 """
 
 SOURCE_COVERAGE_SQL = f"""
-WITH {MATCH_FEATURES_CTE}
+WITH {MATCH_FEATURES_CTE},
+all_cards AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY HT_Link, AT_Link, Season
+                                     ORDER BY Link, HT_Game_Penalty_Cards NULLS LAST, AT_Game_Penalty_Cards NULLS LAST) AS rn
+        FROM mi WHERE HT_Link IS NOT NULL)
+    WHERE rn = 1
+),
+all_ratings AS (
+    SELECT DISTINCT HT_Link, AT_Link, Season, TRUE AS rated FROM ratings WHERE Elo_home IS NOT NULL AND Elo_away IS NOT NULL
+)
 SELECT c.League, c.Season, count(*) AS Matches,
        count(*) FILTER (WHERE k.HT_Game_Penalty_Cards IS NOT NULL AND k.AT_Game_Penalty_Cards IS NOT NULL) AS With_Cards,
-       count(r.Elo_home) AS With_Rating,
+       count(r.rated) AS With_Rating,
        count(s.Team) AS With_Stadium,
        count(*) FILTER (WHERE k.HT_Game_Penalty_Cards IS NOT NULL AND k.AT_Game_Penalty_Cards IS NOT NULL
-                        AND r.Elo_home IS NOT NULL) AS Complete
+                        AND r.rated AND c.File_Season > 2012 AND c.Season > 2012) AS Complete
 FROM clean c
-LEFT JOIN cards k USING (HT_Link, AT_Link, Season)
-LEFT JOIN rate r USING (HT_Link, AT_Link, Season)
+LEFT JOIN all_cards k USING (HT_Link, AT_Link, Season)
+LEFT JOIN all_ratings r USING (HT_Link, AT_Link, Season)
 LEFT JOIN stadiums s ON s.Team = c.Home_Team
 GROUP BY c.League, c.Season
 """
