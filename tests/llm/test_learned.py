@@ -108,3 +108,22 @@ def test_audit_finds_the_damage(spark):
     found = {tuple(r) for r in audit(one, other).collect()}
     assert found == {(1, 80_000, "missing"), (2, 1_200_000, "changed")}
     assert audit(one, one).count() == 0
+
+
+def test_audit_matches_brute_force_on_odd_records(spark):
+    # Records made up for the test: several at one offset, NULL contents, and an empty replica.
+    rows = [(i % 3, (i // 6) * 30_000, f"record {i}" if i % 7 else None) for i in range(300)]
+    changed = [(a, o, "damaged" if i in (50, 51, 200) else c) for i, (a, o, c) in enumerate(rows) if i not in (7, 10, 120)] + [(5, 1, "new")]
+
+    def by_place(records):
+        found = {}
+        for a, o, c in records:
+            found.setdefault((a, o), []).append(c or "")
+        return {k: sorted(v) for k, v in found.items()}
+
+    frame = lambda records: spark.createDataFrame(records, "archive long, offset long, content string")
+    for left, right in ((rows, changed), (rows, []), ([], changed), ([], [])):
+        x, y = by_place(left), by_place(right)
+        wanted = {(*k, "missing" if k not in y else "added" if k not in x else "changed") for k in x.keys() | y.keys() if x.get(k) != y.get(k)}
+        found = [tuple(r) for r in audit(frame(left), frame(right)).collect()]
+        assert len(found) == len(wanted) and set(found) == wanted

@@ -4,8 +4,8 @@ Every record is hashed with its place; ranges of offsets, each level 32 times as
 wide, hash what lies in them. Two replicas with equal roots are equal. Otherwise
 only the differing branches are followed, down to the damaged records.
 
-NULL contents count as empty. Records repeated at one offset are hashed in sorted
-order. An empty replica differs in every record of the other.
+NULL contents count as empty. Records repeated at one offset are hashed together in
+sorted order and give one finding. An empty replica differs in every offset of the other.
 """
 
 from __future__ import annotations
@@ -39,7 +39,10 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
     """
     checkpoint_root(records.sparkSession)
     content = F.coalesce("content", F.lit(""))
-    levels = [records.select("archive", F.col("offset").alias("node"), F.sha2(content, 256).alias("digest")).checkpoint()]
+    # Digests are shuffled, not contents; several records at one offset have one digest together.
+    hashed = records.select("archive", F.col("offset").alias("node"), F.sha2(content, 256).alias("digest"))
+    together = F.array_join(F.array_sort(F.collect_list("digest")), ",")
+    levels = [hashed.groupBy("archive", "node").agg(F.sha2(together, 256).alias("digest")).checkpoint()]
     for level in range(LEVELS):
         parent = F.floor(F.col("node") / (RANGE if level == 0 else FANOUT))
         children = F.transform(F.array_sort(F.collect_list(F.struct("node", "digest"))), lambda c: F.concat_ws(":", c["node"], c["digest"]))
