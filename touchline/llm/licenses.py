@@ -355,7 +355,9 @@ SIGNATURES = r"""
 5 reserved proprietary   all rights reserved
 """
 GATE = r"(?i)licen[cs]e|permission|redistribution|creative|public|reserved|cc0|cc[^0-9a-z]+by|\b[23] clause|bsd|gpl|apache|mpl|epl|eupl|cddl|wtfpl|cecill|mulan|altered|redistributions|unencumbered|compliance|advertising|endorse"
-TAG = "(?:spdx license identifier |(?<= spdx license identifier [a-z0-9 ]{1,80} (?:or|and) ))"
+TAG = "(?:spdx license identifier |(?<= \uE000(?:or|and) ))"
+# Links between the names of one identifier line, however many; each is marked, so that a name is known by the link before it.
+LINK = r"(spdx-license-identifier:[ (]*|(?!^)\G)([a-z0-9.+:-]+(?: with [a-z0-9.-]+)?[ )]+)(or|and)([ (]+)(?!later|any)"
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -394,6 +396,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, all findings and those that no better one contains."""
     text = F.coalesce("text", F.lit(""))
     lower = F.translate(text, _LETTERS, _LETTERS.lower())
+    lower = F.when(F.contains(lower, F.lit("spdx-")), F.regexp_replace(lower, LINK, "$1$2\uE000$3$4")).otherwise(lower)
     words = F.concat(F.lit(" "), F.regexp_replace(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "), F.lit(" "))
     words = F.regexp_replace(words, "^ {2,}| {2,}$", " ")
     gated = docs.select(
