@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 LOCAL_CONF = {
+    "spark.driver.memory": "8g",  # a local session's driver does the work of all executors
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
