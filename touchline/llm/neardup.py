@@ -7,11 +7,12 @@ so every coordinate fills. Bands of coordinates give candidates, which are then
 confirmed on the full sets.
 
 Equal sets are one class before candidates are sought. In a bucket of candidates
-everyone is compared with a few pivots; a bucket whose members are not yet in one
-component goes on with more pivots, so no pair is left out and large groups of
-copies never pair up in full. Each set also has a bitmap of its hashes: two bitmaps
-never differ in more bits than their sets do in shingles, which rules out most
-pairs just below the threshold before their full sets are fetched.
+everyone is compared with one pivot, the member that shares most buckets with others, so
+large groups of copies never pair up in full. Where this leaves a bucket in several
+components, its members are joined on the rarest shingles in which they differ from the
+pivot, which finds every link that is left. Each set also has a bitmap of its hashes: two
+bitmaps never differ in more bits than their sets do in shingles, which rules out most
+pivots just below the threshold before full sets are fetched.
 
 Documents without words link with nothing. Every input row gives one output row;
 columns other than `doc_id` and `text` are ignored.
@@ -34,6 +35,7 @@ BINS = 128
 BAND = 4  # coordinates a band; a pair at the threshold shares none of 32 bands once in 200,000 times
 PER_CENT = 75
 BITMAP = 16  # 64-bit words; tells sets of up to some 600 shingles apart, larger ones rarely
+SLOTS = 1 << 16  # counters that tell frequent shingles from rare ones
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -145,6 +147,62 @@ def components(links: DataFrame, folder: str, name: str) -> DataFrame:
         before, turn = state, turn + 1
 
 
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full sets link."""
+    common = F.size(F.array_intersect("x", "y"))
+    return (
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
+        .filter(common * 100 >= (F.size("x") + F.size("y") - common) * PER_CENT)
+        .select("a", "b")
+    )
+
+
+def _rarest_first(sets: DataFrame, counted: DataFrame) -> DataFrame:
+    """`sets` with the items of each in one order for all: by how often their slot occurs in `counted`."""
+    often = np.zeros(SLOTS, np.int64)
+    for row in counted.select(F.explode("items").alias("item")).groupBy(F.pmod("item", F.lit(SLOTS)).alias("slot")).count().collect():
+        often[row["slot"]] = row["count"]
+
+    def ordered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["items"] = [items[np.lexsort((items, often[items % SLOTS]))] for items in batch["items"]]
+            yield batch
+
+    return sets.mapInPandas(ordered, sets.schema)
+
+
+def _partners(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may link, of members (id, n, component) that met one pivot (pivot, size).
+
+    With x' for the items in which x differs from the pivot, x and y differ in
+    |x'| + |y'| - 2 |x' & y'| items. So they link only if x' and y' share a known number of
+    items, unless both link with the pivot. Then the rarest items of x' and y', all but that
+    number and one more, have an item in common, and only these are joined.
+    """
+    apart, alike = 100 + PER_CENT, 100 - PER_CENT  # linked: apart * difference <= alike * sum of sizes
+    excess, reach = apart * F.col("d") - alike * F.col("n"), alike * F.col("size")
+    largest = F.ceil(F.col("n") * 100 / PER_CENT)
+    partner = F.when(F.col("excess") <= reach, reach + 1).otherwise(F.greatest(-reach, F.col("excess") - 2 * alike * largest))
+    shared = F.ceil((F.col("excess") + partner) / (2 * apart))
+    items = (
+        met.join(sets.select("id", F.col("items").alias("x")), "id")
+        .join(sets.select(F.col("id").alias("pivot"), F.col("items").alias("y")), "pivot")
+        .withColumn("differ", F.concat(F.array_except("x", "y"), F.array_except("y", "x")))
+        .withColumn("d", F.size("differ")).withColumn("excess", excess)
+        .withColumn("keep", (F.col("d") - shared + 1).cast("int")).filter("keep > 0")
+        .select("pivot", "id", "n", "component", "d", "excess", F.posexplode(F.slice("differ", F.lit(1), F.col("keep"))).alias("at", "item"))
+        .select(F.xxhash64("pivot", "item").alias("item"), "id", "n", "component", "excess", (F.col("d") - F.col("at")).alias("left"))
+    )
+    x, y = items.alias("x"), items.alias("y")
+    may = (
+        (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
+        & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * PER_CENT)
+        & (F.least("x.left", "y.left") * 2 * apart >= F.col("x.excess") + F.col("y.excess"))
+    )
+    return x.join(y, (F.col("x.item") == F.col("y.item")) & may).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id reachable over links) and kept."""
     spark = docs.sparkSession
@@ -154,44 +212,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = _kept(docs.mapInPandas(_sketches, "doc_id long, n_shingles long, same binary, bands array<long>, bits array<long>"), folder, "sketches")
     classes = _kept(sketched.filter("n_shingles > 0").groupBy("same").agg(
         F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "bits"))), folder, "classes")
-    keys = classes.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    members = _kept(keys.join(shared, "key").join(classes.select("id", "bits"), "id"), folder, "members")
+    keys = classes.select("id", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("others")).filter("others > 1")
+    met = keys.join(shared, "key").groupBy("id").agg(F.collect_list("key").alias("keys"), F.sum("others").alias("others"))
+    members = met.join(classes.select("id", F.col("n_shingles").alias("n"), "bits"), "id")
+    members = _kept(members.select("id", "n", "bits", "others", F.explode("keys").alias("key")), folder, "members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = _kept(docs.join(wanted, "doc_id", "left_semi").mapInPandas(_sets, "id long, items array<long>").dropDuplicates(["id"]), folder, "sets")
 
-    links, tried, grouped, turn, pivots = None, None, None, 0, 1
-    members = members.withColumn("component", F.col("id"))
-    while not members.isEmpty():
-        slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(pivots))
-        chosen = members.groupBy("key", slot.alias("slot")).agg(F.min(F.struct(F.xxhash64("id"), "id", "n", "bits", "component")).alias("p"))
-        chosen = chosen.select("key", F.col("p.id").alias("pivot"), F.col("p.n").alias("size"), F.col("p.bits").alias("marks"), F.col("p.component").alias("other"))
-        pairs = members.join(chosen, "key").filter("component != other").filter(_may_link()).select(
-            F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        pairs = _kept(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), folder, f"pairs-{turn}")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        common = F.size(F.array_intersect("x", "y"))
-        found = (
-            pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
-            .filter(common * 100 >= (F.size("x") + F.size("y") - common) * PER_CENT)
-            .select("a", "b")
-        )
-        found = _kept(found, folder, f"links-{turn}")
-        links = found if links is None else links.unionByName(found)
-        if turn == 0 or not found.isEmpty():
-            grouped = components(links, folder, f"stars-{turn}")
-        rest = members.join(chosen.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti").select("key", "id", "n", "bits")
-        rest = rest.join(grouped, "id", "left").select("key", "id", "n", "bits", F.coalesce("component", "id").alias("component"))
-        open_keys = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-        members = _kept(rest.join(open_keys, "key"), folder, f"members-{turn}")
-        turn, pivots = turn + 1, pivots * 8
+    chosen = members.groupBy("key").agg(F.max(F.struct("others", "id", "n", "bits")).alias("p")).select(
+        "key", F.col("p.id").alias("pivot"), F.col("p.n").alias("size"), F.col("p.bits").alias("marks"))
+    met = members.join(chosen, "key").filter("id != pivot").select("key", "id", "n", "pivot", "size", _may_link().alias("may"))
+    met = _kept(met, folder, "met")
+    links = _kept(_confirmed(met.filter("may").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), sets), folder, "links")
+    grouped = components(links, folder, "stars")
+    met = met.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = met.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    met = _kept(met.join(apart, "key", "left_semi").select("id", "n", "component", "pivot", "size").distinct(), folder, "apart")
+    if not met.isEmpty():
+        either = met.select("id").union(met.select("pivot")).distinct()
+        pairs = _kept(_partners(met, _rarest_first(sets.join(either, "id", "left_semi"), sets)), folder, "pairs")
+        more = _kept(_confirmed(pairs, sets), folder, "more")
+        if not more.isEmpty():
+            grouped = components(links.unionByName(more), folder, "all-stars")
 
     label = classes.select("same", "id")
-    if grouped is not None:
-        label = label.join(grouped, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
-    else:
-        label = label.withColumnRenamed("id", "component")
+    label = label.join(grouped, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     out = sketched.drop("bands", "bits").join(label, "same", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
