@@ -18,7 +18,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["results_load", "match_info_load", "team_info_load", "team_form",
-                                  "match_features", "season_totals", "ratings_load"])
+                                  "match_features", "season_totals", "ratings_load",
+                                  "rest_days", "referee_home_bias", "win_factors"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     con = duck(odd_dir)
     expected = con.execute(reference_sql()[name])

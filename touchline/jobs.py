@@ -17,7 +17,7 @@ from touchline.functions import (
     match_path, parse_score, pitch_code,
 )
 from touchline.ml import forecast, prepare as ml_prepare, reports as ml_reports, suite
-from touchline.operators import aliases, form, joins, loads, pages, profile, quality, ratings, scores, stats
+from touchline.operators import aliases, form, influence, joins, loads, pages, profile, quality, ratings, scores, stats
 from touchline.plans import features, pipelines, season_totals as totals
 from touchline.session import scratch_dir
 from touchline.sources.csv_io import write_per_league
@@ -531,3 +531,19 @@ def predict_unplayed(spark: SparkSession, base_dir: str) -> DataFrame:
 def season_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy per season of a model trained on the seasons before it."""
     return forecast.season_backtest(match_features(spark, base_dir))
+
+
+def rest_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days each club rested before every match with a kick-off date."""
+    return influence.rest_days(Tables(spark, base_dir).match_info)
+
+
+def referee_home_bias(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Home wins and card difference per referee, next to the leagues' averages."""
+    return influence.referee_home_bias(results_load(spark, base_dir), match_info_load(spark, base_dir))
+
+
+def win_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often sides win by venue, country, stadium capacity and cards."""
+    return influence.win_factors(
+        results_load(spark, base_dir), match_info_load(spark, base_dir), team_info_load(spark, base_dir))

@@ -403,3 +403,69 @@ SELECT Team, Opponent, count(*) AS Matches, count(*) FILTER (WHERE Letter = 'W')
        CAST(sum(Goals) AS BIGINT) AS Goals_For, CAST(sum(Conceded) AS BIGINT) AS Goals_Against
 FROM team_rows GROUP BY Team, Opponent
 """
+
+REST_DAYS_SQL = f"""
+WITH texts AS (SELECT {keys_of('Link')}, {_trim('Date_New')} AS t FROM match_info),
+dated AS (
+    SELECT Match_Path, HT_Link, AT_Link, max(CAST(coalesce(
+        try_strptime(regexp_extract(t, '^[A-Za-z]+, ([0-9]{{2}} [A-Za-z]+ [0-9]{{4}})$', 1), '%d %B %Y'),
+        try_strptime(regexp_extract(t, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$'), '%d/%m/%Y'),
+        try_strptime(regexp_extract(t, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$'), '%Y-%m-%d'),
+        try_strptime(regexp_extract(t, '^[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}$'), '%d.%m.%y %H:%M')
+        ) AS DATE)) AS Kickoff
+    FROM texts WHERE HT_Link IS NOT NULL AND AT_Link IS NOT NULL GROUP BY ALL HAVING Kickoff IS NOT NULL
+),
+days AS (SELECT HT_Link AS Club, Kickoff AS Played FROM dated UNION SELECT AT_Link, Kickoff FROM dated),
+gaps AS (SELECT Club, Played, Played - lag(Played) OVER (PARTITION BY Club ORDER BY Played) AS Rest FROM days)
+SELECT d.Match_Path, d.HT_Link, d.AT_Link, d.Kickoff,
+       CAST(h.Rest AS INTEGER) AS Home_Rest_Days, CAST(a.Rest AS INTEGER) AS Away_Rest_Days
+FROM dated d JOIN gaps h ON h.Club = d.HT_Link AND h.Played = d.Kickoff
+             JOIN gaps a ON a.Club = d.AT_Link AND a.Played = d.Kickoff
+"""
+
+REFEREE_HOME_BIAS_SQL = f"""
+WITH {CURRENT_RESULTS_CTE}, {MATCH_INFO_CTE},
+details AS (
+    SELECT *, row_number() OVER (PARTITION BY HT_Link, AT_Link, Season ORDER BY Link, Referee NULLS LAST,
+        Home_Yellow NULLS LAST, Away_Yellow NULLS LAST, Home_Red NULLS LAST, Away_Red NULLS LAST) AS rn FROM mi
+),
+counted AS (
+    SELECT d.Referee, c.League, CAST(c.Home_Score > c.Away_Score AS INTEGER) AS Won,
+           d.HT_Game_Penalty_Cards - d.AT_Game_Penalty_Cards AS Diff
+    FROM clean c JOIN details d ON d.rn = 1 AND c.HT_Link = d.HT_Link AND c.AT_Link = d.AT_Link AND c.Season = d.Season
+    WHERE d.Referee <> ''
+),
+usual AS (SELECT *, avg(Won) OVER (PARTITION BY League) AS League_Won, avg(Diff) OVER (PARTITION BY League) AS League_Diff FROM counted)
+SELECT Referee, count(*) AS Matches, avg(Won) AS Home_Win_Share, avg(League_Won) AS League_Home_Win_Share,
+       count(Diff) AS Carded_Matches, avg(Diff) AS Card_Difference,
+       avg(League_Diff) FILTER (WHERE Diff IS NOT NULL) AS League_Card_Difference
+FROM usual GROUP BY Referee
+"""
+
+WIN_FACTORS_SQL = f"""
+WITH {CURRENT_RESULTS_CTE}, {MATCH_INFO_CTE}, {TEAM_INFO_CTE},
+cards AS (
+    SELECT *, row_number() OVER (PARTITION BY HT_Link, AT_Link, Season ORDER BY Link, Home_Yellow NULLS LAST,
+        Away_Yellow NULLS LAST, Home_Red NULLS LAST, Away_Red NULLS LAST) AS rn FROM mi
+),
+sides AS (
+    SELECT HT_Link, AT_Link, Season, TRUE AS Home, Home_Team, Home_Team AS Team, Home_Score > Away_Score AS Won FROM clean
+    UNION ALL
+    SELECT HT_Link, AT_Link, Season, FALSE, Home_Team, Away_Team, Away_Score > Home_Score FROM clean
+),
+levels AS (
+    SELECT 'home' AS Factor, CAST(Home AS INTEGER) AS Level, Won FROM sides
+    UNION ALL
+    SELECT 'home_country', CAST(s.Country_Code = h.Country_Code AS INTEGER), Won
+    FROM sides JOIN stadiums s ON s.Team = sides.Team JOIN stadiums h ON h.Team = Home_Team
+    WHERE s.Country_Code <> 0 AND h.Country_Code <> 0
+    UNION ALL
+    SELECT 'capacity', CAST(Capacity // 10000 AS INTEGER), Won FROM sides JOIN stadiums s ON s.Team = sides.Team WHERE Home
+    UNION ALL
+    SELECT 'cards', CASE WHEN Home THEN HT_Game_Penalty_Cards ELSE AT_Game_Penalty_Cards END, Won
+    FROM sides JOIN cards USING (HT_Link, AT_Link, Season) WHERE rn = 1
+)
+SELECT Factor, Level, count(*) AS Sides, count(*) FILTER (WHERE Won) AS Wins,
+       count(*) FILTER (WHERE Won) / count(*) AS Win_Share
+FROM levels WHERE Level IS NOT NULL GROUP BY Factor, Level
+"""
