@@ -4,11 +4,12 @@ import re
 import unicodedata
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from touchline import jobs
-from touchline.ml import forecast
+from touchline.ml import bayes, forecast
 from touchline.operators import aliases
 from touchline.plans import features as feature_plan
 from touchline.sources.tables import Tables
@@ -130,3 +131,26 @@ def test_backtest_ignores_later_seasons(spark, sf001):
     assert again[seasons[0]] == rows[seasons[0]] and again[seasons[1]] != rows[seasons[1]]
     few = {r.Season: r.Test_Accuracy for r in forecast.season_backtest(features, min_train=10**9).collect()}
     assert few == dict.fromkeys(seasons)
+
+
+def test_naive_bayes_matches_numpy(spark, base):
+    found = jobs.naive_bayes_outcome(spark, base).first()
+    rows = jobs.assemble_features(spark, base).join(jobs.train_test_split(spark, base), "Link").collect()
+    x, y = np.array([r["Features"] for r in rows]), np.array([r["Outcome"] for r in rows])
+    train = np.array([r["Split"] == "train" for r in rows])
+    spread = x[train].std(axis=0)
+    x = np.where(spread > 0, (x - x[train].mean(axis=0)) / np.where(spread > 0, spread, 1), 0)
+    scores = []
+    for outcome in (-1, 0, 1):
+        own = x[train & (y == outcome)]
+        mean, variance = own.mean(axis=0), own.var(axis=0) + 1e-9
+        scores.append(np.log(len(own)) - (np.log(variance) + (x - mean) ** 2 / variance).sum(axis=1) / 2)
+    hit = np.argmax(scores, axis=0) - 1 == y
+    assert (found["Train_Rows"], found["Test_Rows"]) == (train.sum(), (~train).sum())
+    assert found["Train_Accuracy"] == pytest.approx(hit[train].mean())
+    assert found["Test_Accuracy"] == pytest.approx(hit[~train].mean())
+
+
+def test_naive_bayes_without_rows(spark, base):
+    found = bayes.naive_bayes_outcome(jobs.match_features(spark, base).limit(0)).first()
+    assert tuple(found) == ("NaiveBayes", None, None, 0, 0)

@@ -16,7 +16,7 @@ from touchline.functions import (
     clean_capacity as capacity_expr, clean_referee as referee_expr, country_code, link_keys,
     match_path, parse_score, pitch_code,
 )
-from touchline.ml import forecast, prepare as ml_prepare, reports as ml_reports, suite
+from touchline.ml import bayes, forecast, prepare as ml_prepare, reports as ml_reports, suite
 from touchline.operators import aliases, form, influence, joins, loads, pages, profile, quality, ratings, scores, stats
 from touchline.plans import features, pipelines, season_totals as totals
 from touchline.session import scratch_dir
@@ -547,3 +547,8 @@ def win_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often sides win by venue, country, stadium capacity and cards."""
     return influence.win_factors(
         results_load(spark, base_dir), match_info_load(spark, base_dir), team_info_load(spark, base_dir))
+
+
+def naive_bayes_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and test accuracy of Gaussian naive Bayes."""
+    return bayes.naive_bayes_outcome(match_features(spark, base_dir))
