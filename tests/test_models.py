@@ -340,3 +340,28 @@ def test_whole_suite_from_saved_features_to_saved_scores(spark, sf001, tmp_path)
     assert saved.columns == ["League", "Model", "Train_Accuracy", "Test_Accuracy"] and saved.count() == len(scores)
     forest = [r for r in fitted if r["Model"].startswith("RandForest")]
     assert all(r["Train_Accuracy"] > 0.95 for r in forest)
+
+
+def test_forest_takes_as_many_jobs_for_many_groups_as_for_one(spark):
+    df, x, y, _ = _toy(spark, n=240)
+
+    def run(groups):
+        name = f"forest-{groups}"
+        spark.sparkContext.setJobGroup(name, name)
+        rows = df.withColumn("Group", (F.substring("Link", 2, 9).cast("int") % groups).cast("string"))
+        found = {r["Link"]: r["Predicted_Label"] for r in models.random_forest(rows, "Group", "Scaled", F.lit(True), trees=30).collect()}
+        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    (one, few), (many, more) = run(1), run(8)
+    assert more <= few + 2
+    assert all(np.mean([found[f"r{i}"] == y[i] for i in range(240)]) > 0.95 for found in (one, many))
+
+
+def test_unpruned_tree_separates_labels_that_no_first_split_improves():
+    from touchline.ml.forest import tree_votes
+
+    x = np.array([[a, b] for a in (0.0, 1.0) for b in (0.0, 1.0)] * 2)
+    y = (x[:, 0] != x[:, 1]).astype(int)
+    drawn = np.array([[3, 1, 2, 1, 0, 0, 0, 0]])
+    votes = tree_votes(x, y, drawn, 1, np.random.default_rng(1))
+    assert votes.sum(axis=1).tolist() == [1] * 8 and votes.argmax(axis=1).tolist() == y.tolist()
