@@ -365,3 +365,18 @@ def test_unpruned_tree_separates_labels_that_no_first_split_improves():
     drawn = np.array([[3, 1, 2, 1, 0, 0, 0, 0]])
     votes = tree_votes(x, y, drawn, 1, np.random.default_rng(1))
     assert votes.sum(axis=1).tolist() == [1] * 8 and votes.argmax(axis=1).tolist() == y.tolist()
+
+
+def test_sums_over_blocks_give_the_models_of_one_task(spark):
+    from touchline.ml import network, parallel, svm
+
+    df, *_ = _toy(spark, n=240)
+    one = df.withColumn("Group", F.lit("All"))
+    fits = [
+        lambda x, y, peers: linear.newton(x, y, None, peers, 1.0),
+        lambda x, y, peers: np.array(list(svm.fit_pairs(x, y, peers).values())),
+        lambda x, y, peers: np.concatenate([part.ravel() for layer in network.fit_network(x, y, peers, steps=5) for part in layer]),
+    ]
+    for fit in fits:
+        alone, blocks = (parallel.fit_groups(one, "Group", "Scaled", "Label", fit, n, summed=True)["All"] for n in (1000, 80))
+        assert np.allclose(alone, blocks, atol=1e-5)
