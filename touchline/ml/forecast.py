@@ -21,7 +21,8 @@ def predict_unplayed(features: DataFrame, unplayed: DataFrame) -> DataFrame:
     past = assemble_features(features).select(F.lit(True).alias("Known"), "Label", "Features", F.lit(None).cast("string").alias("Match_Path"))
     vector = F.array(*[F.col(c).cast("double") for c in FEATURES])
     coming = unplayed.select(F.lit(False).alias("Known"), F.lit(None).cast("double").alias("Label"), vector.alias("Features"), "Match_Path")
-    rows = past.unionByName(coming).withColumn("Group", F.lit("All"))
+    checkpoint_root(features.sparkSession)
+    rows = past.unionByName(coming).withColumn("Group", F.lit("All")).checkpoint()
     scaled = scale_features(rows, "mixed", F.col("Known"), "Group")
     params = fit_logistic(scaled, "Group", train=F.col("Known"), summed=True)
     found = with_probabilities(scaled.filter(~F.col("Known")), params, "Group")
