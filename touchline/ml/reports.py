@@ -60,6 +60,8 @@ def season_totals_report(repaired: DataFrame, seed: int = 0, test: float = 0.2)
         (F.col("Wins") + 1).cast("double").alias("Label"),
         F.array(*[F.col(c).cast("double") for c in cols]).alias("Features"),
     ).withColumn("Split", split_column("Link", seed, test))
+    checkpoint_root(repaired.sparkSession)
+    rows = rows.checkpoint()
     train = F.col("Split") == "train"
     std_pos = list(range(len(REPORT_STANDARD)))
     mm_pos = list(range(len(REPORT_STANDARD), len(cols)))
