@@ -380,3 +380,27 @@ def test_sums_over_blocks_give_the_models_of_one_task(spark):
     for fit in fits:
         alone, blocks = (parallel.fit_groups(one, "Group", "Scaled", "Label", fit, n, summed=True)["All"] for n in (1000, 80))
         assert np.allclose(alone, blocks, atol=1e-5)
+
+
+def test_boosting_over_blocks_gives_the_models_of_one_task(spark):
+    from touchline.ml import gbm, parallel
+
+    df, *_ = _toy(spark, n=240)
+    one = df.withColumn("Group", F.lit("All"))
+    fits = [
+        lambda x, y, peers: np.array([v for j, t, p in boosting.fit_stumps(x, y, peers, 5, 0.5, 256, 3) for v in (j, t, *p.ravel())]),
+        lambda x, y, peers: boosting.fit_boosted_logistic(x, y, peers, 5, 0.5, 1.0, 3),
+        lambda x, y, peers: np.array(gbm.fit_trees(x, y, peers, 7, 0.5, 3, 256, 3)[2]),
+    ]
+    for fit in fits:
+        alone, blocks = (parallel.fit_groups(one, "Group", "Scaled", "Label", fit, n, summed=True)["All"] for n in (1000, 80))
+        assert np.allclose(alone, blocks, atol=1e-6)
+
+
+def test_weights_of_boosted_regressions_follow_from_their_coefficients():
+    rng = np.random.default_rng(9)
+    x, y, betas = rng.normal(size=(50, 4)), rng.integers(0, 3, 50), rng.normal(size=(6, 3, 5))
+    x[:5] *= 1000  # probabilities of these rows fall below the least that counts
+    want = sum(boosting._weight_change(boosting._log_probabilities(beta, x), y, 0.5) for beta in betas)
+    apart = max(map(boosting._apart, betas))
+    assert np.allclose(boosting._log_weights(x, y, betas, betas.sum(axis=0), apart, 0.5), want)
