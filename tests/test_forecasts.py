@@ -154,3 +154,15 @@ def test_naive_bayes_matches_numpy(spark, base):
 def test_naive_bayes_without_rows(spark, base):
     found = bayes.naive_bayes_outcome(jobs.match_features(spark, base).limit(0)).first()
     assert tuple(found) == ("NaiveBayes", None, None, 0, 0)
+
+
+def test_backtest_makes_its_features_once(spark, sf001):
+    made = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        made.add(1)
+        return row
+
+    features = jobs.match_features(spark, sf001).cache()
+    rows = forecast.season_backtest(spark.createDataFrame(features.rdd.map(seen), features.schema)).collect()
+    assert len(rows) > 2 and made.value == features.count()

@@ -404,3 +404,11 @@ def test_weights_of_boosted_regressions_follow_from_their_coefficients():
     want = sum(boosting._weight_change(boosting._log_probabilities(beta, x), y, 0.5) for beta in betas)
     apart = max(map(boosting._apart, betas))
     assert np.allclose(boosting._log_weights(x, y, betas, betas.sum(axis=0), apart, 0.5), want)
+
+
+def test_blocks_of_a_large_group_stay_small(spark):
+    from touchline.ml import parallel
+
+    rows = spark.range(25_000).select(F.array(F.col("id").cast("double")).alias("x"), (F.col("id") % 3).alias("y"))
+    sizes = parallel.in_blocks(rows, 1, lambda x, y, peers: peers.merged(parallel.number, list, x, y))
+    assert sorted(map(int, sizes)) == [5_000, 10_000, 10_000]

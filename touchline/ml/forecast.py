@@ -40,11 +40,13 @@ def season_backtest(features: DataFrame, min_train: int = 50) -> DataFrame:
     A row counts as a test row of its own season and as a training row of every later
     one, so that all seasons are scaled, fitted and scored in the same jobs.
     """
+    checkpoint_root(features.sparkSession)
+    # Everything below reads the saved rows, so the features are made once.
+    features = features.checkpoint()
     rows = assemble_features(features).join(features.select("Link", "Season"), "Link")
     seasons = sorted(r[0] for r in rows.select("Season").distinct().collect())
     later = F.filter(F.array(*map(F.lit, seasons[1:])).cast("array<int>"), lambda s: s >= F.col("Season"))
     rows = rows.withColumn("Tested", F.explode(later)).withColumns({"Train": F.col("Season") < F.col("Tested"), "Group": F.col("Tested").cast("string")})
-    checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint()
     stats = rows.filter("Train").groupBy("Group").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("Label").alias("k")).collect()
     fit = F.col("Train") & F.col("Group").isin([r["Group"] for r in stats if r["n"] >= min_train and r["k"] > 1])
