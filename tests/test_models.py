@@ -367,6 +367,27 @@ def test_unpruned_tree_separates_labels_that_no_first_split_improves():
     assert votes.sum(axis=1).tolist() == [1] * 8 and votes.argmax(axis=1).tolist() == y.tolist()
 
 
+def test_cuts_of_packed_entries_match_brute_force():
+    from touchline.ml.forest import _cuts
+
+    random = np.random.default_rng(3)
+    node, code, label, weight = (random.integers(low, high, 400) for low, high in ((0, 60), (0, 7), (0, 3), (1, 4)))
+    code[node == 5] = 2  # a node with one value has no cut
+    whole = np.bincount(node * 3 + label, weight, 180).reshape(60, 3)
+    wanted = []
+    for n in np.unique(node):
+        values, tried = np.unique(code[node == n]), []
+        for low, high in zip(values, values[1:]):
+            left = np.bincount(label[(node == n) & (code <= low)], weight[(node == n) & (code <= low)], 3)
+            right = whole[n] - left
+            tried.append(((left**2).sum() / left.sum() + (right**2).sum() / right.sum(), -low, high))
+        if tried:
+            purity, low, high = max(tried)
+            wanted.append((n, purity, -low, high))
+    found = _cuts(((node << 3 | code) << 2 | label) << 2 | weight, (3, 2, 2), whole)
+    assert [tuple(cut) for cut in zip(*found)] == wanted
+
+
 def test_sums_over_blocks_give_the_models_of_one_task(spark):
     from touchline.ml import network, parallel, svm
 
